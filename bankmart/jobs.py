@@ -8,7 +8,7 @@ caller acts on it, except for jobs that write tables, which say so.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.plans import reports, star
+from bankmart.plans import accounts, customers, quality, reports, star, targets, trends
 from bankmart.sources import load_raw
 
 
@@ -110,3 +110,197 @@ def account_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return reports.data_quality_report(s.fact, s.dim_account)
+
+
+# Trends -----------------------------------------------------------------------
+
+def branch_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.branch_monthly_kpis(Star(spark, folder).fact)
+
+
+def regional_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.regional_mom_growth(Star(spark, folder).fact)
+
+
+def segment_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.segment_monthly_revenue(Star(spark, folder).fact)
+
+
+def product_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.product_monthly_revenue(Star(spark, folder).fact)
+
+
+def channel_monthly_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.channel_monthly_mix(Star(spark, folder).fact)
+
+
+def monthly_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_type_breakdown(Star(spark, folder).fact)
+
+
+def quarterly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.quarterly_revenue(Star(spark, folder).fact)
+
+
+def yoy_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.yoy_monthly_growth(Star(spark, folder).monthly)
+
+
+def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.weekday_revenue(Star(spark, folder).fact)
+
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.daily_revenue(Star(spark, folder).fact)
+
+
+def running_revenue_ytd(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.running_revenue_ytd(Star(spark, folder).monthly)
+
+
+def rolling_three_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rolling_three_month_revenue(Star(spark, folder).monthly)
+
+
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.approx_monthly_active_customers(Star(spark, folder).fact)
+
+
+def amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.amount_quantiles_by_type(Star(spark, folder).fact)
+
+
+# Customers --------------------------------------------------------------------
+
+def customer_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_retention_monthly(Star(spark, folder).fact)
+
+
+def new_vs_returning_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.new_vs_returning_customers_monthly(Star(spark, folder).fact)
+
+
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.monthly_cohort_retention(Star(spark, folder).fact)
+
+
+def age_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return customers.age_group_revenue(s.fact, s.raw.customers)
+
+
+def channel_by_segment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.channel_by_segment_mix(Star(spark, folder).fact)
+
+
+def top_customers_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return customers.top_customers_by_segment(s.fact, s.raw.customers)
+
+
+def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return customers.top_customers_by_region(s.fact, s.raw.customers)
+
+
+def customer_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_value_summary(Star(spark, folder).fact)
+
+
+def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return customers.inactive_customers(s.fact, s.raw.customers)
+
+
+def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return customers.segment_revenue(s.fact, s.dim_customer)
+
+
+# Accounts ---------------------------------------------------------------------
+
+def balance_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.balance_band_summary(load_raw(spark, folder).accounts)
+
+
+def product_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.product_holdings(load_raw(spark, folder).accounts)
+
+
+def interest_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.interest_rate_by_product(load_raw(spark, folder).accounts)
+
+
+def dormant_account_activity(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return accounts.dormant_account_activity(s.fact, s.raw.accounts)
+
+
+def account_owner_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return accounts.account_owner_mismatch(raw.bank_transactions, raw.accounts)
+
+
+# Data quality -----------------------------------------------------------------
+
+def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return quality.orphan_transactions(s.fact, s.raw.accounts)
+
+
+def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_transaction_ids(load_raw(spark, folder).bank_transactions)
+
+
+def load_audit_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.load_audit_by_month(load_raw(spark, folder).bank_transactions)
+
+
+def raw_value_check(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return quality.raw_value_check(raw.customers, raw.accounts, raw.bank_transactions)
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return quality.column_null_profile({
+        "customers": raw.customers, "accounts": raw.accounts,
+        "bank_transactions": raw.bank_transactions, "branch_targets": raw.branch_targets,
+    })
+
+
+# Targets ----------------------------------------------------------------------
+
+def branch_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return targets.branch_revenue_vs_target(s.fact, s.raw.branch_targets)
+
+
+def bank_revenue_vs_total_target(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return targets.bank_revenue_vs_total_target(s.monthly, s.raw.branch_targets)
+
+
+def regional_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return targets.regional_revenue_vs_target(s.fact, s.raw.branch_targets)
+
+
+def ytd_branch_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return targets.ytd_branch_revenue_vs_target(s.fact, s.raw.branch_targets)
+
+
+def new_accounts_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return targets.new_accounts_vs_target(raw.accounts, raw.customers, raw.branch_targets)
+
+
+def loan_disbursement_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return targets.loan_disbursement_vs_target(s.fact, s.raw.branch_targets)
+
+
+def target_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return targets.target_coverage_check(s.fact, s.raw.branch_targets)
