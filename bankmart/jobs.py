@@ -8,8 +8,19 @@ caller acts on it, except for jobs that write tables, which say so.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.plans import accounts, customers, quality, reports, star, targets, trends
-from bankmart.sources import load_raw
+from bankmart.plans import (
+    accounts,
+    customers,
+    pipeline,
+    quality,
+    reports,
+    star,
+    targets,
+    trends,
+)
+from bankmart.schemas import RAW_COLUMNS
+from bankmart.session import work_folder
+from bankmart.sources import load_raw, read_csv_table
 
 
 class Star:
@@ -304,3 +315,34 @@ def loan_disbursement_vs_target(spark: SparkSession, folder: str) -> DataFrame:
 def target_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return targets.target_coverage_check(s.fact, s.raw.branch_targets)
+
+
+# Jobs that write tables ---------------------------------------------------------
+
+def star_schema_full_refresh(spark: SparkSession, folder: str, out_folder: str = None) -> DataFrame:
+    """Write the five star tables (default: the work folder's ``star``); return the audit."""
+    out = out_folder or work_folder(spark, "star")
+    return pipeline.star_schema_full_refresh(spark, load_raw(spark, folder), out)
+
+
+def register_star_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the star tables and branch targets as SQL views; return their row counts."""
+    return pipeline.register_star_views(spark, load_raw(spark, folder))
+
+
+def star_csv_export(spark: SparkSession, folder: str, out_folder: str = None) -> DataFrame:
+    """Write the star tables as CSV folders (default: the work folder's ``csv``)."""
+    out = out_folder or work_folder(spark, "csv")
+    return pipeline.star_csv_export(spark, load_raw(spark, folder), out)
+
+
+def kpi_report_suite(spark: SparkSession, folder: str, out_folder: str = None) -> DataFrame:
+    """Refresh the star schema and write the nine reports (default: the work folder's ``suite``)."""
+    out = out_folder or work_folder(spark, "suite")
+    return pipeline.kpi_report_suite(spark, load_raw(spark, folder), out)
+
+
+def ingest_csv_table(spark: SparkSession, csv_folder: str,
+                     table: str = "bank_transactions") -> DataFrame:
+    """A raw table delivered as a folder of headered CSV files, columns bound by name."""
+    return read_csv_table(spark, csv_folder, RAW_COLUMNS[table]).select(*RAW_COLUMNS[table])

@@ -1,9 +1,9 @@
 """Readers and writers for raw deliveries and star tables (Parquet and CSV)."""
 
 from bankmart.sources.csv import read_csv_table, write_csv_table
-from bankmart.sources.raw import RawTables, load_raw, read_raw_table, table_path
+from bankmart.sources.raw import RawTables, load_raw, load_raw_csv, read_raw_table, table_path
 
 __all__ = [
-    "RawTables", "load_raw", "read_csv_table", "read_raw_table", "table_path",
+    "RawTables", "load_raw", "load_raw_csv", "read_csv_table", "read_raw_table", "table_path",
     "write_csv_table",
 ]

@@ -68,3 +68,13 @@ def load_raw(spark: SparkSession, folder: str) -> RawTables:
         name: read_raw_table(spark, table_path(folder, name), name)
         for name in RAW_COLUMNS
     })
+
+
+def load_raw_csv(spark: SparkSession, folder: str, multi_line: bool = True) -> RawTables:
+    """Lazily open a raw delivery of CSV folders ``folder/<table>``, binding by header name."""
+    from bankmart.sources.csv import read_csv_table
+
+    return RawTables(**{
+        name: read_csv_table(spark, os.path.join(folder, name), RAW_COLUMNS[name], multi_line)
+        for name in RAW_COLUMNS
+    })
