@@ -34,9 +34,14 @@ class Star:
         r = self.raw
         return star.fact_transactions(r.bank_transactions, r.accounts, r.customers)
 
+    @property
+    def core(self) -> DataFrame:
+        """Fact rows without the looked-up columns; same rows as ``fact``."""
+        return star.fact_core(self.raw.bank_transactions)
+
     @property
     def monthly(self) -> DataFrame:
-        return star.fact_monthly_kpis(self.fact)
+        return star.fact_monthly_kpis(self.core)
 
     @property
     def dim_customer(self) -> DataFrame:
@@ -94,7 +99,7 @@ def revenue_by_product_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_analysis(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return reports.segment_analysis(s.fact, s.dim_customer)
+    return reports.segment_analysis(s.core, s.dim_customer)
 
 
 def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,12 +107,12 @@ def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.channel_mix(Star(spark, folder).fact)
+    return reports.channel_mix(Star(spark, folder).core)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return reports.top_customers(s.fact, s.dim_customer)
+    return reports.top_customers(s.core, s.dim_customer)
 
 
 def mom_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +125,7 @@ def account_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return reports.data_quality_report(s.fact, s.dim_account)
+    return reports.data_quality_report(s.core, s.dim_account)
 
 
 # Trends -----------------------------------------------------------------------
@@ -146,11 +151,11 @@ def channel_monthly_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.monthly_type_breakdown(Star(spark, folder).fact)
+    return trends.monthly_type_breakdown(Star(spark, folder).core)
 
 
 def quarterly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.quarterly_revenue(Star(spark, folder).fact)
+    return trends.quarterly_revenue(Star(spark, folder).core)
 
 
 def yoy_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,11 +163,11 @@ def yoy_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.weekday_revenue(Star(spark, folder).fact)
+    return trends.weekday_revenue(Star(spark, folder).core)
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.daily_revenue(Star(spark, folder).fact)
+    return trends.daily_revenue(Star(spark, folder).core)
 
 
 def running_revenue_ytd(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,30 +179,30 @@ def rolling_three_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.approx_monthly_active_customers(Star(spark, folder).fact)
+    return trends.approx_monthly_active_customers(Star(spark, folder).core)
 
 
 def amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.amount_quantiles_by_type(Star(spark, folder).fact)
+    return trends.amount_quantiles_by_type(Star(spark, folder).core)
 
 
 # Customers --------------------------------------------------------------------
 
 def customer_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_retention_monthly(Star(spark, folder).fact)
+    return customers.customer_retention_monthly(Star(spark, folder).core)
 
 
 def new_vs_returning_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.new_vs_returning_customers_monthly(Star(spark, folder).fact)
+    return customers.new_vs_returning_customers_monthly(Star(spark, folder).core)
 
 
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.monthly_cohort_retention(Star(spark, folder).fact)
+    return customers.monthly_cohort_retention(Star(spark, folder).core)
 
 
 def age_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return customers.age_group_revenue(s.fact, s.raw.customers)
+    return customers.age_group_revenue(s.core, s.raw.customers)
 
 
 def channel_by_segment_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,26 +211,26 @@ def channel_by_segment_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return customers.top_customers_by_segment(s.fact, s.raw.customers)
+    return customers.top_customers_by_segment(s.core, s.raw.customers)
 
 
 def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return customers.top_customers_by_region(s.fact, s.raw.customers)
+    return customers.top_customers_by_region(s.core, s.raw.customers)
 
 
 def customer_value_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_value_summary(Star(spark, folder).fact)
+    return customers.customer_value_summary(Star(spark, folder).core)
 
 
 def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return customers.inactive_customers(s.fact, s.raw.customers)
+    return customers.inactive_customers(s.core, s.raw.customers)
 
 
 def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return customers.segment_revenue(s.fact, s.dim_customer)
+    return customers.segment_revenue(s.core, s.dim_customer)
 
 
 # Accounts ---------------------------------------------------------------------
@@ -244,7 +249,7 @@ def interest_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def dormant_account_activity(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return accounts.dormant_account_activity(s.fact, s.raw.accounts)
+    return accounts.dormant_account_activity(s.core, s.raw.accounts)
 
 
 def account_owner_mismatch(spark: SparkSession, folder: str) -> DataFrame:

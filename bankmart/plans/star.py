@@ -1,7 +1,7 @@
 """Star schema builders: three dimensions, the transaction fact and the monthly rollup.
 
-Inputs are the raw text tables as returned by ``bankmart.sources.load_raw``
-(with their ``_row_order`` column). Values the refresh depends on are parsed
+Inputs are the raw text tables as returned by ``bankmart.sources.load_raw``;
+newest records follow their stored row order. Values the refresh depends on are parsed
 strictly, so a bad value fails the job instead of turning into NULL.
 """
 
@@ -118,16 +118,15 @@ def kept_transactions(transactions: DataFrame, failed_status: str = FAILED_STATU
     return transactions.filter(~F.col("status").eqNullSafe(failed_status))
 
 
-def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
-                      failed_status: str = FAILED_STATUS) -> DataFrame:
-    """One fact row per transaction record that did not fail, with looked-up attributes.
+def fact_core(transactions: DataFrame, failed_status: str = FAILED_STATUS) -> DataFrame:
+    """Fact rows before the lookups: kept records with typed date and amount.
 
     The failed filter runs first, so a failed row's junk amount is never
-    parsed. Product comes from the account's newest record, region, branch and
-    segment (untrimmed) from the transaction customer's newest record; a miss
-    gives 'Unknown'.
+    parsed. Because the lookups never add or drop rows, every aggregate that
+    does not use product, region, branch or segment can start here and skip
+    both lookup joins (two shuffles of the transaction table).
     """
-    kept = kept_transactions(transactions, failed_status).select(
+    return kept_transactions(transactions, failed_status).select(
         "transaction_id",
         parse_date(F.col("date"), "bank_transactions.date").alias("date"),
         "account_id",
@@ -137,6 +136,17 @@ def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: D
         "channel",
         "status",
     )
+
+
+def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
+                      failed_status: str = FAILED_STATUS) -> DataFrame:
+    """One fact row per transaction record that did not fail, with looked-up attributes.
+
+    Product comes from the account's newest record, region, branch and
+    segment (untrimmed) from the transaction customer's newest record; a miss
+    gives 'Unknown'.
+    """
+    kept = fact_core(transactions, failed_status)
     with_product = lookup(kept, current_accounts(accounts), "account_id", ["product"])
     with_customer = lookup(with_product, current_customers(customers), "customer_id",
                            ["region", "branch", "segment"])

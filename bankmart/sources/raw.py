@@ -1,9 +1,9 @@
 """Read the four raw tables, binding columns by name.
 
-Every raw table carries a hidden ``_row_order`` column: a struct of the file
-path and the row's position in that file. Sorting by it gives the table's
-stored row order, which decides the newest record of a repeated id. Column
-pruning drops it from scans whose query does not use it.
+A table's stored row order decides the newest record of a repeated id. For
+Parquet it is (file path, row index in the file), read from the scan's hidden
+``_metadata`` column only by the queries that need it; CSV readers and staged
+copies carry it as an explicit ``_row_order`` column.
 """
 
 import os
@@ -17,6 +17,7 @@ from bankmart.schemas import RAW_COLUMNS
 ROW_ORDER = "_row_order"
 
 
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder``: ``name.parquet`` if present, else ``name``."""
     candidate = os.path.join(folder, f"{name}.parquet")
@@ -33,15 +34,27 @@ def parquet_row_order() -> "F.Column":
     )
 
 
-def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from Parquet at ``path`` as text columns plus ``_row_order``.
+def read_raw_table(spark: SparkSession, path: str, name: str, row_order: bool = False) -> DataFrame:
+    """Read raw table ``name`` from Parquet at ``path`` as text columns.
 
     Columns are selected by name, so a file whose columns come in another
-    order still binds correctly; a missing column is an error.
+    order still binds correctly; a missing column is an error. With
+    ``row_order`` the stored order is materialised as a ``_row_order`` column
+    (needed once rows leave the scan, e.g. when cut into deliveries);
+    otherwise ``stored_order`` resolves it from the scan's metadata on demand.
     """
     df = spark.read.parquet(path)
     columns = [F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[name]]
-    return df.select(*columns, parquet_row_order().alias(ROW_ORDER))
+    if row_order:
+        columns.append(parquet_row_order().alias(ROW_ORDER))
+    return df.select(*columns)
+
+
+def stored_order(df: DataFrame) -> "F.Column":
+    """Sort key of ``df``'s stored row order: its ``_row_order`` column, else Parquet metadata."""
+    if ROW_ORDER in df.columns:
+        return F.col(ROW_ORDER)
+    return parquet_row_order()
 
 
 def raw_columns(df: DataFrame, name: str) -> DataFrame:

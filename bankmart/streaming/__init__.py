@@ -7,6 +7,7 @@ with the same folders resumes where it left off.
 """
 
 from bankmart.streaming.jobs import (
+    fact_core_stream,
     fact_stream,
     run_daily_revenue_stream,
     run_fact_stream,
@@ -16,6 +17,6 @@ from bankmart.streaming.jobs import (
 )
 
 __all__ = [
-    "fact_stream", "run_daily_revenue_stream", "run_fact_stream", "run_monthly_kpis_stream",
+    "fact_core_stream", "fact_stream", "run_daily_revenue_stream", "run_fact_stream", "run_monthly_kpis_stream",
     "run_quality_counts_stream", "transaction_stream",
 ]
