@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 
 def month_key(date: Column) -> Column:
-    """The month as 'yyyy-MM', derived from the parsed date."""
-    return F.date_format(date, "yyyy-MM")
+    """The month as 'yyyy-MM', derived from the parsed date.
+
+    The first seven characters of the date's ISO text: the same label as
+    ``date_format(date, 'yyyy-MM')`` for four-digit years, without running a
+    pattern formatter on every row before the grouping.
+    """
+    return F.substring(date.cast("string"), 1, 7)
 
 
 def quarter_label(date: Column) -> Column:

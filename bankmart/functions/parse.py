@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^-?[0-9]+$"
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DATE_FORMAT = "yyyy-M-d"
 
 # Wide enough that any realistic money text converts without loss before rounding.
 _WIDE_DECIMAL = "decimal(38,18)"
@@ -31,8 +30,13 @@ def is_number_text(col: Column) -> Column:
 
 
 def try_parse_date(col: Column) -> Column:
-    """The date a year-month-day text names, or NULL when it is not a valid date."""
-    return F.when(col.rlike(DATE_TEXT), F.try_to_date(col, DATE_FORMAT))
+    """The date a year-month-day text names, or NULL when it is not a valid date.
+
+    Once the pattern has fixed the shape, the built-in text-to-date cast reads
+    one- or two-digit months and days and rejects impossible dates; it is
+    several times cheaper per row than a pattern-driven date formatter.
+    """
+    return F.when(col.rlike(DATE_TEXT), col.try_cast("date"))
 
 
 def is_date_text(col: Column) -> Column:
@@ -40,8 +44,13 @@ def is_date_text(col: Column) -> Column:
 
 
 def _or_fail(parsed: Column, raw: Column, what: str) -> Column:
+    """``parsed``, or a job failure naming the raw value when it is NULL.
+
+    ``coalesce`` evaluates the parse once per row; a CASE on ``parsed IS NOT
+    NULL`` would evaluate it twice.
+    """
     message = F.concat(F.lit(f"cannot parse {what}: "), F.coalesce(raw, F.lit("NULL")))
-    return F.when(parsed.isNotNull(), parsed).otherwise(F.raise_error(message))
+    return F.coalesce(parsed, F.raise_error(message))
 
 
 def parse_date(col: Column, what: str = "date") -> Column:
@@ -51,7 +60,7 @@ def parse_date(col: Column, what: str = "date") -> Column:
 
 def parse_decimal(col: Column, what: str = "number") -> Column:
     """Exact decimal value of a required number text; fails on anything else."""
-    return _or_fail(F.when(col.rlike(NUMBER_TEXT), col.cast(_WIDE_DECIMAL)), col, what)
+    return _or_fail(F.when(col.rlike(NUMBER_TEXT), col.try_cast(_WIDE_DECIMAL)), col, what)
 
 
 def parse_money(col: Column, what: str = "amount") -> Column:
@@ -61,9 +70,9 @@ def parse_money(col: Column, what: str = "amount") -> Column:
 
 def parse_double(col: Column, what: str = "number") -> Column:
     """Numeric value of a required number text as a double; fails on anything else."""
-    return _or_fail(F.when(col.rlike(NUMBER_TEXT), col.cast("double")), col, what)
+    return _or_fail(F.when(col.rlike(NUMBER_TEXT), col.try_cast("double")), col, what)
 
 
 def parse_int(col: Column, what: str = "integer") -> Column:
     """Value of a required integer text; fails on anything else."""
-    return _or_fail(F.when(col.rlike(INTEGER_TEXT), col.cast("int")), col, what)
+    return _or_fail(F.when(col.rlike(INTEGER_TEXT), col.try_cast("int")), col, what)
