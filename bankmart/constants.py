@@ -47,3 +47,7 @@ LOAN_PRODUCTS = ("Personal Loan", "Mortgage")
 
 # Transaction types that pay money out of a loan account, i.e. disburse the loan.
 DISBURSEMENT_TYPES = ("Withdrawal", "Transfer")
+
+# Transaction types that move money into and out of the bank, for the net-flow report.
+INFLOW_TYPES = ("Deposit",)
+OUTFLOW_TYPES = ("Withdrawal",)

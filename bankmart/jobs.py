@@ -178,6 +178,14 @@ def rolling_three_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rolling_three_month_revenue(Star(spark, folder).monthly)
 
 
+def monthly_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_net_flow(Star(spark, folder).core)
+
+
+def branch_revenue_rank_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.branch_revenue_rank_monthly(Star(spark, folder).fact)
+
+
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return trends.approx_monthly_active_customers(Star(spark, folder).core)
 
@@ -247,6 +255,11 @@ def interest_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.interest_rate_by_product(load_raw(spark, folder).accounts)
 
 
+def segment_balance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return accounts.segment_balance_summary(raw.accounts, raw.customers)
+
+
 def dormant_account_activity(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return accounts.dormant_account_activity(s.core, s.raw.accounts)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions import balance_band, parse_date, parse_decimal
-from bankmart.plans.star import current_accounts
+from bankmart.functions import balance_band, parse_date, parse_decimal, ratio, strip_text
+from bankmart.operators import lookup
+from bankmart.plans.star import current_accounts, current_customers
 
 
 def _current_balances(accounts: DataFrame) -> DataFrame:
@@ -78,3 +79,27 @@ def account_owner_mismatch(transactions: DataFrame, accounts: DataFrame) -> Data
                     parse_date(F.col("date"), "bank_transactions.date").alias("date"),
                     "account_id", "customer_id", "owner_customer_id"))
 
+
+
+def segment_balance_summary(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Current accounts and balances per owner segment and product.
+
+    Each account counts once, by its newest record, with its balance rounded
+    to 2 places. The owner's newest customer record gives the segment, with
+    outer white space removed; an account whose owner is NULL or has no
+    customer record is 'Unknown'. Accounts are summed per (owner, product)
+    before the owner lookup, so a customer holding a large share of all
+    accounts reaches the join as a handful of rows.
+    """
+    per_owner = (_current_balances(accounts)
+                 .groupBy("customer_id", "product")
+                 .agg(F.count(F.lit(1)).alias("accounts"),
+                      F.sum("balance").alias("total_balance")))
+    owners = current_customers(customers).select(
+        "customer_id", strip_text(F.col("segment")).alias("segment"))
+    with_segment = lookup(per_owner, owners, "customer_id", ["segment"])
+    totals = (with_segment.groupBy("segment", "product")
+                          .agg(F.sum("accounts").alias("accounts"),
+                               F.sum("total_balance").cast("decimal(22,2)").alias("total_balance")))
+    return totals.withColumn("avg_balance",
+                             ratio(F.col("total_balance"), F.col("accounts"), 2))

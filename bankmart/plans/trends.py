@@ -7,7 +7,7 @@ rows (at most regions x months), never over transaction rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.constants import REVENUE_TYPES
+from bankmart.constants import INFLOW_TYPES, OUTFLOW_TYPES, REVENUE_TYPES
 from bankmart.functions import (
     day_name,
     is_revenue,
@@ -186,3 +186,53 @@ def amount_quantiles_by_type(fact: DataFrame, accuracy: int = 10000) -> DataFram
         "type", "transactions",
         *[F.col("_q")[i].cast("decimal(18,2)").alias(name)
           for i, name in enumerate(["p50", "p90", "p99"])])
+
+
+def _of_types(types) -> "F.Column":
+    """True when the type is exactly one of ``types``; False otherwise, NULL included."""
+    return F.coalesce(F.col("type").isin(*types), F.lit(False))
+
+
+def monthly_net_flow(fact: DataFrame, inflow_types=INFLOW_TYPES,
+                     outflow_types=OUTFLOW_TYPES) -> DataFrame:
+    """Money paid in against money paid out, per calendar month of the fact.
+
+    ``deposits`` sums the amounts of rows whose type is exactly one of
+    ``inflow_types``, ``withdrawals`` those of ``outflow_types``; ``net_flow``
+    is their difference. Other rows add nothing, so every month with fact
+    rows appears (with 0.00 where it has neither kind). Ordered by month.
+    """
+    inflow, outflow = _of_types(inflow_types), _of_types(outflow_types)
+    zero = F.lit(0).cast("decimal(18,2)")
+    totals = fact.groupBy(_month()).agg(
+        sum_money(F.when(inflow, F.col("amount")).otherwise(zero)).alias("deposits"),
+        sum_money(F.when(outflow, F.col("amount")).otherwise(zero)).alias("withdrawals"),
+        F.count_if(inflow).alias("deposit_count"),
+        F.count_if(outflow).alias("withdrawal_count"))
+    return (totals.select(
+                "month", "deposits", "withdrawals",
+                (F.col("deposits") - F.col("withdrawals")).cast("decimal(22,2)").alias("net_flow"),
+                "deposit_count", "withdrawal_count")
+            .orderBy("month"))
+
+
+def branch_revenue_rank_monthly(fact: DataFrame, revenue_types=REVENUE_TYPES) -> DataFrame:
+    """Each branch's revenue rank and share within its region, month by month.
+
+    Revenue rows are summed per (month, region, branch) as recorded on the
+    fact ('Unknown' and NULL are groups of their own). ``revenue_rank`` is 1
+    for the region's largest revenue that month, equal revenues sharing a rank;
+    ``region_share_pct`` is the branch's percentage of its region's revenue,
+    NULL when that is 0. The windows run over the aggregated branch-months
+    only, partitioned by month and region.
+    """
+    per_branch = (fact.filter(is_revenue(F.col("type"), revenue_types))
+                      .groupBy(_month(), "region", "branch")
+                      .agg(sum_money(F.col("amount")).alias("revenue"),
+                           F.count(F.lit(1)).alias("transactions")))
+    region_month = ["month", "region"]
+    ranking = Window.partitionBy(*region_month).orderBy(F.desc("revenue"))
+    return per_branch.select(
+        "month", "region", "branch", "revenue", "transactions",
+        F.rank().over(ranking).alias("revenue_rank"),
+        share_within(F.col("revenue"), region_month).alias("region_share_pct"))

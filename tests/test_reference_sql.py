@@ -10,7 +10,7 @@ from tests.oracle import assert_matches_reference
 ORDERED = {
     "fact_monthly_kpis", "dim_date", "revenue_vs_target", "revenue_by_product_channel",
     "segment_analysis", "regional_performance", "channel_mix", "top_customers",
-    "mom_growth", "account_status_summary", "data_quality_report",
+    "mom_growth", "account_status_summary", "data_quality_report", "monthly_net_flow",
 }
 
 
@@ -28,6 +28,7 @@ ODD_SAFE = [
     "account_status_summary", "balance_band_summary", "product_holdings",
     "interest_rate_by_product", "account_owner_mismatch", "duplicate_transaction_ids",
     "load_audit_by_month", "raw_value_check", "column_null_profile", "new_accounts_vs_target",
+    "segment_balance_summary",
 ]
 
 
