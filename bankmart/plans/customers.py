@@ -145,8 +145,13 @@ def customer_value_summary(fact: DataFrame, revenue_types=REVENUE_TYPES) -> Data
 
 
 def inactive_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Current customer records with no fact row at all."""
-    active = fact.select("customer_id").filter(F.col("customer_id").isNotNull())
+    """Current customer records with no fact row at all.
+
+    The active ids are made distinct before the anti-join, so a customer with
+    a large share of the facts is combined map-side into one row per task
+    instead of landing whole on the join's build side.
+    """
+    active = fact.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     return (current_customers(customers)
             .join(active, "customer_id", "left_anti")
             .select("customer_id",

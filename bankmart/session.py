@@ -6,25 +6,51 @@ executor. In local mode only, an unset setting is filled with a fresh
 temporary folder.
 """
 
+import math
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Target size of one shuffle partition (and of one coalesced partition after it).
+PARTITION_BYTES = 256 * 1024 * 1024
+
 # Settings for the production profile: adaptive execution re-plans joins from
 # measured sizes, splits skewed join partitions and coalesces small shuffles.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
     "spark.sql.session.timeZone": "UTC",
 }
 
 
-def configure(spark: SparkSession, conf: dict = None) -> SparkSession:
-    """Apply ``RECOMMENDED_CONF`` (updated by ``conf``) to a running session."""
-    for key, value in dict(RECOMMENDED_CONF, **(conf or {})).items():
+def shuffle_partitions(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
+                       minimum: int = 1) -> int:
+    """Shuffle partition count that keeps each partition near ``partition_bytes``.
+
+    Adaptive execution merges partitions that turn out small but never splits
+    large ones (except skewed join partitions), so the initial count must be
+    sized for the largest shuffle: at most the bytes of the input it reads.
+    """
+    return max(minimum, math.ceil(input_bytes / partition_bytes))
+
+
+def configure(spark: SparkSession, conf: dict = None, input_bytes: int = None) -> SparkSession:
+    """Apply ``RECOMMENDED_CONF`` (updated by ``conf``) to a running session.
+
+    With ``input_bytes`` (the size of the raw delivery on storage) the shuffle
+    partition count is sized from it, never below the cluster's parallelism.
+    """
+    settings = dict(RECOMMENDED_CONF)
+    if input_bytes is not None:
+        parallelism = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(
+            shuffle_partitions(input_bytes, minimum=parallelism))
+    settings.update(conf or {})
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 
