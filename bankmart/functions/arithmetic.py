@@ -8,7 +8,7 @@ tie up to it before the final rounding, so ``ratio`` divides integers instead.
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.constants import REVENUE_TYPES
@@ -26,9 +26,24 @@ def revenue_amount(type_col: Column, amount: Column, revenue_types=REVENUE_TYPES
     return F.when(is_revenue(type_col, revenue_types), amount).otherwise(F.lit(Decimal("0.00")))
 
 
+def _ansi_session() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
+
+
 def sum_money(col: Column) -> Column:
-    """Sum of a decimal(18,2) column as decimal(22,2)."""
-    return F.sum(col).cast("decimal(22,2)")
+    """Sum of a decimal(18,2) column as decimal(22,2).
+
+    Under ANSI mode (Spark's default) the rows are summed as whole cents in a
+    64-bit integer, several times cheaper per row than the 28-digit decimal
+    buffer of a decimal sum. It is just as exact: an overflow fails the job
+    instead of wrapping, and the total becomes a decimal again once per group.
+    Without ANSI mode the decimals are summed directly.
+    """
+    if not _ansi_session():
+        return F.sum(col).cast("decimal(22,2)")
+    cents = (col.cast("decimal(18,2)") * 100).cast("bigint")
+    return (F.sum(cents).cast("decimal(22,0)") / 100).cast("decimal(22,2)")
 
 
 def ratio(numerator: Column, denominator: Column, places: int, scale: int = 1,

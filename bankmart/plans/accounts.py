@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions import balance_band, parse_date, parse_decimal, ratio, strip_text
+from bankmart.functions import (
+    balance_band,
+    parse_date,
+    parse_decimal,
+    ratio,
+    strip_text,
+    sum_money,
+)
 from bankmart.operators import lookup
 from bankmart.plans.star import current_accounts, current_customers
 
@@ -21,7 +28,7 @@ def balance_band_summary(accounts: DataFrame) -> DataFrame:
     return (_current_balances(accounts)
             .groupBy("product", "balance_band")
             .agg(F.count(F.lit(1)).alias("accounts"),
-                 F.sum("balance").cast("decimal(22,2)").alias("total_balance"),
+                 sum_money(F.col("balance")).alias("total_balance"),
                  F.min("balance").alias("min_balance"),
                  F.max("balance").alias("max_balance")))
 
@@ -61,7 +68,7 @@ def dormant_account_activity(fact: DataFrame, accounts: DataFrame,
     per_account = (fact.filter(F.col("account_id").isNotNull())
                        .groupBy("account_id")
                        .agg(F.count(F.lit(1)).alias("transactions"),
-                            F.sum("amount").cast("decimal(22,2)").alias("total_amount"),
+                            sum_money(F.col("amount")).alias("total_amount"),
                             F.min("date").alias("first_date"),
                             F.max("date").alias("last_date")))
     return per_account.join(dormant, "account_id", "left_semi")
@@ -94,7 +101,7 @@ def segment_balance_summary(accounts: DataFrame, customers: DataFrame) -> DataFr
     per_owner = (_current_balances(accounts)
                  .groupBy("customer_id", "product")
                  .agg(F.count(F.lit(1)).alias("accounts"),
-                      F.sum("balance").alias("total_balance")))
+                      sum_money(F.col("balance")).alias("total_balance")))
     owners = current_customers(customers).select(
         "customer_id", strip_text(F.col("segment")).alias("segment"))
     with_segment = lookup(per_owner, owners, "customer_id", ["segment"])

@@ -70,7 +70,7 @@ def facts_per_customer(fact: DataFrame, revenue_only: bool = False,
     rows = revenue_facts(fact, revenue_types) if revenue_only else fact
     return (rows.filter(F.col("customer_id").isNotNull())
                 .groupBy("customer_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("value")))
+                .agg(F.count(F.lit(1)).alias("n"), sum_money(F.col("amount")).alias("value")))
 
 
 def _pairs_with_dimension(fact: DataFrame, dim_customer: DataFrame, revenue_only=False,

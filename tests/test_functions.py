@@ -13,6 +13,7 @@ from bankmart.functions import (
     parse_money,
     ratio,
     strip_text,
+    sum_money,
     tenure_band,
     try_parse_date,
 )
@@ -74,3 +75,33 @@ def test_bands_at_their_edges(spark):
                                 "v decimal(20,3)")
     assert [r.b for r in bal.select(balance_band(F.col("v")).alias("b")).collect()] == \
         ["Negative", "<5k", "<5k", "<50k", "50k+"]
+
+
+def test_sum_money_is_exact_with_and_without_ansi(spark):
+    values = ["0.01", "-0.01", "99999999999.99", "12.345", "-7.5", None, "0.005"]
+    df = spark.createDataFrame([(v,) for v in values], "v string") \
+        .select(F.col("v").cast("decimal(18,3)").cast("decimal(18,2)").alias("v"))
+    want = sum(Decimal(r.v) for r in df.collect() if r.v is not None)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            got = df.agg(sum_money(F.col("v")).alias("s")).collect()[0].s
+            assert got == want
+            assert df.schema["v"].dataType.precision == 18
+            assert df.agg(sum_money(F.col("v")).alias("s")).schema["s"].dataType.simpleString() \
+                == "decimal(22,2)"
+        empty = df.filter(F.lit(False)).agg(sum_money(F.col("v")).alias("s")).collect()[0].s
+        assert empty is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_sum_money_overflow_fails_instead_of_wrapping(spark):
+    import pytest
+
+    big = [("9999999999999999.99",)] * 10
+    df = spark.createDataFrame(big, "v string").select(F.col("v").cast("decimal(18,2)").alias("v"))
+    if spark.conf.get("spark.sql.ansi.enabled") == "true":
+        with pytest.raises(Exception):
+            df.agg(sum_money(F.col("v"))).collect()
