@@ -7,7 +7,6 @@ copies carry it as an explicit ``_row_order`` column.
 """
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,32 +61,49 @@ def raw_columns(df: DataFrame, name: str) -> DataFrame:
     return df.select(*RAW_COLUMNS[name])
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The four raw tables of one delivery."""
+    """The four raw tables of one delivery, each opened on first use.
 
-    customers: DataFrame
-    accounts: DataFrame
-    bank_transactions: DataFrame
-    branch_targets: DataFrame
+    Opening a Parquet table reads its footer in a small Spark job, so a query
+    that needs only the transactions does not pay for the other three.
+    """
+
+    def __init__(self, opener):
+        self._opener = opener
+        self._opened = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in RAW_COLUMNS:
+            raise KeyError(f"unknown raw table: {name}")
+        if name not in self._opened:
+            self._opened[name] = self._opener(name)
+        return self._opened[name]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("customers")
+
+    @property
+    def accounts(self) -> DataFrame:
+        return self.table("accounts")
+
+    @property
+    def bank_transactions(self) -> DataFrame:
+        return self.table("bank_transactions")
+
+    @property
+    def branch_targets(self) -> DataFrame:
+        return self.table("branch_targets")
 
 
 def load_raw(spark: SparkSession, folder: str) -> RawTables:
     """Lazily open the four raw Parquet tables in ``folder``."""
-    return RawTables(**{
-        name: read_raw_table(spark, table_path(folder, name), name)
-        for name in RAW_COLUMNS
-    })
+    return RawTables(lambda name: read_raw_table(spark, table_path(folder, name), name))
 
 
 def load_raw_csv(spark: SparkSession, folder: str, multi_line: bool = True) -> RawTables:
     """Lazily open a raw delivery of CSV folders ``folder/<table>``, binding by header name."""
     from bankmart.sources.csv import read_csv_table
 
-    return RawTables(**{
-        name: read_csv_table(spark, os.path.join(folder, name), RAW_COLUMNS[name], multi_line)
-        for name in RAW_COLUMNS
-    })
+    return RawTables(lambda name: read_csv_table(
+        spark, os.path.join(folder, name), RAW_COLUMNS[name], multi_line))
