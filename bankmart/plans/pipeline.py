@@ -153,7 +153,7 @@ def kpi_report_suite(spark: SparkSession, raw: RawTables, out_folder: str) -> Da
     for name in REPORTS:
         path = os.path.join(out_folder, "reports", name)
         outputs[name].write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path)))
+        counts.append((name, spark.read.schema(outputs[name].schema).parquet(path)))
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(name).alias("report_name"), "row_count") for name, df in counts]
     return reduce(DataFrame.unionAll, parts)
