@@ -2,6 +2,7 @@
 
 from bankmart.operators.latest import latest_per_key
 from bankmart.operators.lookup import lookup
+from bankmart.operators.skew import hot_keys, salted_join
 from bankmart.operators.windows import (
     calendar_lag,
     previous_value,
@@ -10,6 +11,6 @@ from bankmart.operators.windows import (
 )
 
 __all__ = [
-    "calendar_lag", "latest_per_key", "lookup", "previous_value", "share_within",
-    "top_k_per_group",
+    "calendar_lag", "hot_keys", "latest_per_key", "lookup", "previous_value", "salted_join",
+    "share_within", "top_k_per_group",
 ]

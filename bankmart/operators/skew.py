@@ -1,0 +1,107 @@
+"""Equi-joins that split hot keys across many tasks.
+
+A sort-merge join sends every row of a key to one task, so a key carrying a
+third of the rows (a clearing account, a NULL id) becomes one task with a
+third of the work. Adaptive execution can split such a partition only when
+both join inputs come straight from a shuffle, which is not the case when the
+smaller side was just deduplicated on the same key.
+
+``salted_join`` therefore splits hot keys itself:
+
+1. ``hot_keys`` estimates the heaviest keys of the large side from a seeded
+   sample of its key column and gives each a number of splits. The list is
+   limited to the ``limit`` heaviest keys, so its broadcast has a fixed bound;
+   keys beyond it still join correctly, just unsplit.
+2. Each large-side row of a hot key gets a salt in ``[0, splits)`` from a hash
+   of the whole row, so a retried task sends every row where it went before.
+3. Each small-side row of a hot key is repeated once per salt; other keys
+   keep one copy with salt 0.
+4. The join matches on (key, salt). Every large-side row meets exactly the
+   small-side rows of its key, so results equal the plain join's.
+
+NULL keys never match; hot NULL keys are salted the same way so that they
+spread instead of piling into one task.
+
+The sampling fraction and thresholds are session settings (``bankmart.skew.*``)
+so a deployment can tune them to its data without code changes.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SAMPLE_FRACTION = "bankmart.skew.sampleFraction"
+MIN_HITS = "bankmart.skew.minSampledRows"
+ROWS_PER_SPLIT = "bankmart.skew.rowsPerSplit"
+MAX_HOT_KEYS = "bankmart.skew.maxHotKeys"
+ENABLED = "bankmart.skew.enabled"
+
+# Defaults: sample one row in 10,000; a key with 100 sampled rows (about a
+# million real ones) is hot; each split holds about a million rows.
+DEFAULTS = {
+    SAMPLE_FRACTION: 1e-4,
+    MIN_HITS: 100,
+    ROWS_PER_SPLIT: 1_000_000,
+    MAX_HOT_KEYS: 10_000,
+    ENABLED: True,
+}
+
+_SEED = 20240101
+
+
+def _setting(df: DataFrame, name: str):
+    default = DEFAULTS[name]
+    raw = df.sparkSession.conf.get(name, None)
+    if raw is None:
+        return default
+    if isinstance(default, bool):
+        return raw.strip().lower() == "true"
+    return type(default)(float(raw)) if isinstance(default, int) else type(default)(raw)
+
+
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """(``_hot_key``, ``_splits``) for the heaviest keys of ``df``, from a seeded sample.
+
+    A NULL key can be hot too. At most ``bankmart.skew.maxHotKeys`` rows.
+    """
+    fraction = _setting(df, SAMPLE_FRACTION)
+    min_hits = _setting(df, MIN_HITS)
+    rows_per_split = _setting(df, ROWS_PER_SPLIT)
+    limit = _setting(df, MAX_HOT_KEYS)
+    sampled = df.select(F.col(key).alias("_hot_key")).sample(fraction=fraction, seed=_SEED)
+    counts = (sampled.groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_hits"))
+                     .filter(F.col("_hits") >= min_hits))
+    top = counts.orderBy(F.desc("_hits"), F.asc_nulls_first("_hot_key")).limit(limit)
+    splits = F.ceil(F.col("_hits") / F.lit(fraction * rows_per_split)).cast("int")
+    return top.select("_hot_key", F.greatest(splits, F.lit(2)).alias("_splits"))
+
+
+def salted_join(large: DataFrame, small: DataFrame, large_key: str, small_key: str,
+                how: str, hot: DataFrame = None) -> DataFrame:
+    """``large.join(small, large[large_key] == small[small_key], how)`` with hot keys split.
+
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'; column names of
+    the two sides must not overlap. The helper columns are dropped from the
+    result. With ``bankmart.skew.enabled`` false this is the plain join.
+    """
+    if not _setting(large, ENABLED):
+        return large.join(small, large[large_key] == small[small_key], how)
+    hot = F.broadcast(hot if hot is not None else hot_keys(large, large_key))
+    large_cols = large.columns
+    row_hash = F.xxhash64(*[F.col(c) for c in large_cols])
+    salted_large = (large.join(hot, large[large_key].eqNullSafe(hot["_hot_key"]), "left")
+                         .select(*[large[c] for c in large_cols],
+                                 F.when(F.col("_splits").isNotNull(),
+                                        F.pmod(row_hash, F.col("_splits")))
+                                  .otherwise(F.lit(0)).cast("int").alias("_salt")))
+    small_cols = small.columns
+    salted_small = (small.join(hot, small[small_key] == hot["_hot_key"], "left")
+                         .select(*[small[c] for c in small_cols],
+                                 F.explode(F.sequence(
+                                     F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1))
+                                  .alias("_small_salt")))
+    condition = ((salted_large[large_key] == salted_small[small_key])
+                 & (salted_large["_salt"] == salted_small["_small_salt"]))
+    joined = salted_large.join(salted_small, condition, how)
+    if how in ("left_semi", "left_anti"):
+        return joined.drop("_salt")
+    return joined.drop("_salt", "_small_salt")

@@ -18,13 +18,15 @@ from bankmart.functions import (
     parse_date,
     strip_text,
 )
+from bankmart.operators import salted_join
 from bankmart.schemas import RAW_COLUMNS
 
 
 def orphan_transactions(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fact rows whose account id matches no account row (NULL ids included)."""
-    known = accounts.select("account_id")
-    return fact.join(known, "account_id", "left_anti").select(*fact.columns)
+    known = accounts.select(F.col("account_id").alias("_known_account"))
+    return salted_join(fact, known, "account_id", "_known_account", "left_anti") \
+        .select(*fact.columns)
 
 
 def duplicate_transaction_ids(transactions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bankmart.constants import QUALITY_CHECKS, REVENUE_TYPES
 from bankmart.functions import is_revenue, parse_money, ratio, sum_money
-from bankmart.operators import previous_value, share_within
+from bankmart.operators import previous_value, salted_join, share_within
 
 
 def targets_as_decimal(branch_targets: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def data_quality_report(fact: DataFrame, dim_account: DataFrame) -> DataFrame:
     """
     known = dim_account.select(F.col("account_id").alias("_known_account")).distinct() \
         .withColumn("_known", F.lit(True))
-    flagged = fact.join(known, fact["account_id"] == known["_known_account"], "left")
+    flagged = salted_join(fact, known, "account_id", "_known_account", "left")
     counts = flagged.agg(
         F.count_if(F.col("customer_id").isNull()).alias("c0"),
         F.count_if(F.col("_known").isNull()).alias("c1"),

@@ -30,7 +30,7 @@ from bankmart.functions import (
     tenure_band,
     try_parse_date,
 )
-from bankmart.operators import latest_per_key, lookup
+from bankmart.operators import hot_keys, latest_per_key, lookup
 from bankmart.schemas import RAW_COLUMNS
 
 
@@ -148,8 +148,10 @@ def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: D
     """
     kept = fact_core(transactions, failed_status)
     with_product = lookup(kept, current_accounts(accounts), "account_id", ["product"])
+    # The account lookup leaves customer ids as they are, so their hot keys are
+    # sampled from the kept rows rather than from the output of the first join.
     with_customer = lookup(with_product, current_customers(customers), "customer_id",
-                           ["region", "branch", "segment"])
+                           ["region", "branch", "segment"], hot=hot_keys(kept, "customer_id"))
     return with_customer.select(
         "transaction_id", "date", "account_id", "customer_id", "product", "type",
         "amount", "channel", "status", "region", "branch", "segment",
