@@ -6,6 +6,8 @@ Parquet tables (``customers``, ``accounts``, ``bank_transactions``,
 caller acts on it, except for jobs that write tables, which say so.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.plans import (
@@ -29,10 +31,16 @@ class Star:
     def __init__(self, spark: SparkSession, folder: str):
         self.raw = load_raw(spark, folder)
 
+    @cached_property
+    def hot(self) -> dict:
+        """Hot account and customer ids, estimated once for all joins of the query."""
+        return star.transaction_hot_keys(self.raw.bank_transactions)
+
     @property
     def fact(self) -> DataFrame:
         r = self.raw
-        return star.fact_transactions(r.bank_transactions, r.accounts, r.customers)
+        return star.fact_transactions(r.bank_transactions, r.accounts, r.customers,
+                                      hot=self.hot)
 
     @property
     def core(self) -> DataFrame:
@@ -125,7 +133,8 @@ def account_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return reports.data_quality_report(s.core, s.dim_account)
+    return reports.data_quality_report(s.core, s.dim_account,
+                                       hot_accounts=s.hot["account_id"])
 
 
 # Trends -----------------------------------------------------------------------
@@ -266,15 +275,17 @@ def dormant_account_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_owner_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    raw = load_raw(spark, folder)
-    return accounts.account_owner_mismatch(raw.bank_transactions, raw.accounts)
+    s = Star(spark, folder)
+    return accounts.account_owner_mismatch(s.raw.bank_transactions, s.raw.accounts,
+                                           hot_accounts=s.hot["account_id"])
 
 
 # Data quality -----------------------------------------------------------------
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return quality.orphan_transactions(s.fact, s.raw.accounts)
+    return quality.orphan_transactions(s.fact, s.raw.accounts,
+                                       hot_accounts=s.hot["account_id"])
 
 
 def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,11 @@ smaller side was just deduplicated on the same key.
 
 ``salted_join`` therefore splits hot keys itself:
 
-1. ``hot_keys`` estimates the heaviest keys of the large side from a seeded
-   sample of its key column and gives each a number of splits. The list is
-   limited to the ``limit`` heaviest keys, so its broadcast has a fixed bound;
-   keys beyond it still join correctly, just unsplit.
+1. ``collect_hot_keys`` estimates the heaviest keys of the large side from a
+   seeded sample of its key columns and gives each a number of splits. The
+   list is limited to the ``bankmart.skew.maxHotKeys`` heaviest keys, so it
+   has a fixed bound; keys beyond it still join correctly, just unsplit.
+   When no key is hot the join is the plain one.
 2. Each large-side row of a hot key gets a salt in ``[0, splits)`` from a hash
    of the whole row, so a retried task sends every row where it went before.
 3. Each small-side row of a hot key is repeated once per salt; other keys
@@ -26,7 +27,7 @@ The sampling fraction and thresholds are session settings (``bankmart.skew.*``)
 so a deployment can tune them to its data without code changes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = "bankmart.skew.sampleFraction"
@@ -58,21 +59,50 @@ def _setting(df: DataFrame, name: str):
     return type(default)(float(raw)) if isinstance(default, int) else type(default)(raw)
 
 
-def hot_keys(df: DataFrame, key: str) -> DataFrame:
-    """(``_hot_key``, ``_splits``) for the heaviest keys of ``df``, from a seeded sample.
-
-    A NULL key can be hot too. At most ``bankmart.skew.maxHotKeys`` rows.
-    """
+def _ranked_hot_keys(df: DataFrame, keys) -> DataFrame:
+    """(``_hot_column``, ``_hot_key``, ``_splits``) for the heaviest values of each column."""
     fraction = _setting(df, SAMPLE_FRACTION)
     min_hits = _setting(df, MIN_HITS)
     rows_per_split = _setting(df, ROWS_PER_SPLIT)
     limit = _setting(df, MAX_HOT_KEYS)
-    sampled = df.select(F.col(key).alias("_hot_key")).sample(fraction=fraction, seed=_SEED)
-    counts = (sampled.groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_hits"))
-                     .filter(F.col("_hits") >= min_hits))
-    top = counts.orderBy(F.desc("_hits"), F.asc_nulls_first("_hot_key")).limit(limit)
+    sampled = df.select(*keys).sample(fraction=fraction, seed=_SEED)
+    pairs = sampled.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("_hot_column"), F.col(k).cast("string").alias("_hot_key"))
+        for k in keys])).alias("_pair")).select("_pair.*")
+    counts = (pairs.groupBy("_hot_column", "_hot_key").agg(F.count(F.lit(1)).alias("_hits"))
+                   .filter(F.col("_hits") >= min_hits))
+    heaviest = Window.partitionBy("_hot_column").orderBy(
+        F.desc("_hits"), F.asc_nulls_first("_hot_key"))
+    top = (counts.withColumn("_rank", F.row_number().over(heaviest))
+                 .filter(F.col("_rank") <= limit))
     splits = F.ceil(F.col("_hits") / F.lit(fraction * rows_per_split)).cast("int")
-    return top.select("_hot_key", F.greatest(splits, F.lit(2)).alias("_splits"))
+    return top.select("_hot_column", "_hot_key", F.greatest(splits, F.lit(2)).alias("_splits"))
+
+
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """(``_hot_key``, ``_splits``) for the heaviest values of ``df[key]``, from a seeded sample.
+
+    At most ``bankmart.skew.maxHotKeys`` rows; a NULL value can be hot too.
+    The result is lazy: every plan that uses it samples ``df`` again.
+    """
+    return _ranked_hot_keys(df, [key]).select("_hot_key", "_splits")
+
+
+def collect_hot_keys(df: DataFrame, keys) -> dict:
+    """Hot keys of several columns of ``df``, from one sampled scan: column -> [(key, splits)].
+
+    Runs one small job and brings at most ``bankmart.skew.maxHotKeys`` rows
+    per column to the driver, so every join of a query can use the same
+    estimate without sampling again. Hot keys of a table are safe for any
+    subset of its rows: a subset holds no more rows per key, and splitting a
+    key that turns out not to be hot changes only where its rows go.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    found = {k: [] for k in keys}
+    if _setting(df, ENABLED):
+        for row in _ranked_hot_keys(df, keys).collect():
+            found[row["_hot_column"]].append((row["_hot_key"], row["_splits"]))
+    return found
 
 
 def salted_join(large: DataFrame, small: DataFrame, large_key: str, small_key: str,
@@ -80,14 +110,21 @@ def salted_join(large: DataFrame, small: DataFrame, large_key: str, small_key: s
     """``large.join(small, large[large_key] == small[small_key], how)`` with hot keys split.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'; column names of
-    the two sides must not overlap. The helper columns are dropped from the
-    result. With ``bankmart.skew.enabled`` false this is the plain join.
+    the two sides must not overlap. ``hot`` is a list from
+    ``collect_hot_keys`` (an empty list means the plain join), a DataFrame
+    like ``hot_keys``' or None to sample ``large`` within the plan. The helper
+    columns are dropped from the result. With ``bankmart.skew.enabled`` false
+    this is the plain join.
     """
-    if not _setting(large, ENABLED):
+    if isinstance(hot, list) and not hot or not _setting(large, ENABLED):
         return large.join(small, large[large_key] == small[small_key], how)
+    if isinstance(hot, list):
+        hot = large.sparkSession.createDataFrame(hot, "_hot_key string, _splits int")
     hot = F.broadcast(hot if hot is not None else hot_keys(large, large_key))
+    key_type = large.schema[large_key].dataType
     large_cols = large.columns
     row_hash = F.xxhash64(*[F.col(c) for c in large_cols])
+    hot = hot.select(F.col("_hot_key").cast(key_type).alias("_hot_key"), "_splits")
     salted_large = (large.join(hot, large[large_key].eqNullSafe(hot["_hot_key"]), "left")
                          .select(*[large[c] for c in large_cols],
                                  F.when(F.col("_splits").isNotNull(),

@@ -74,12 +74,14 @@ def dormant_account_activity(fact: DataFrame, accounts: DataFrame,
     return per_account.join(dormant, "account_id", "left_semi")
 
 
-def account_owner_mismatch(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+def account_owner_mismatch(transactions: DataFrame, accounts: DataFrame,
+                           hot_accounts: DataFrame = None) -> DataFrame:
     """Transaction rows (failed included) booked to a customer other than the account's owner."""
     owners = current_accounts(accounts).select(
         F.col("account_id").alias("_owner_account"),
         F.col("customer_id").alias("owner_customer_id"))
-    return (salted_join(transactions, owners, "account_id", "_owner_account", "inner")
+    return (salted_join(transactions, owners, "account_id", "_owner_account", "inner",
+                        hot=hot_accounts)
             .filter(F.col("customer_id").isNotNull()
                     & F.col("owner_customer_id").isNotNull()
                     & (F.col("customer_id") != F.col("owner_customer_id")))

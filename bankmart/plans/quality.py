@@ -22,10 +22,12 @@ from bankmart.operators import salted_join
 from bankmart.schemas import RAW_COLUMNS
 
 
-def orphan_transactions(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+def orphan_transactions(fact: DataFrame, accounts: DataFrame,
+                        hot_accounts: DataFrame = None) -> DataFrame:
     """Fact rows whose account id matches no account row (NULL ids included)."""
     known = accounts.select(F.col("account_id").alias("_known_account"))
-    return salted_join(fact, known, "account_id", "_known_account", "left_anti") \
+    return salted_join(fact, known, "account_id", "_known_account", "left_anti",
+                       hot=hot_accounts) \
         .select(*fact.columns)
 
 

@@ -159,7 +159,8 @@ def account_status_summary(dim_account: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("product"), F.asc_nulls_last("status")))
 
 
-def data_quality_report(fact: DataFrame, dim_account: DataFrame) -> DataFrame:
+def data_quality_report(fact: DataFrame, dim_account: DataFrame,
+                        hot_accounts: DataFrame = None) -> DataFrame:
     """Four counts on the fact, one row each in fixed order, rejecting nothing.
 
     One pass over the fact: the orphan flag comes from a left join to the
@@ -168,7 +169,8 @@ def data_quality_report(fact: DataFrame, dim_account: DataFrame) -> DataFrame:
     """
     known = dim_account.select(F.col("account_id").alias("_known_account")).distinct() \
         .withColumn("_known", F.lit(True))
-    flagged = salted_join(fact, known, "account_id", "_known_account", "left")
+    flagged = salted_join(fact, known, "account_id", "_known_account", "left",
+                          hot=hot_accounts)
     counts = flagged.agg(
         F.count_if(F.col("customer_id").isNull()).alias("c0"),
         F.count_if(F.col("_known").isNull()).alias("c1"),

@@ -30,7 +30,7 @@ from bankmart.functions import (
     tenure_band,
     try_parse_date,
 )
-from bankmart.operators import hot_keys, latest_per_key, lookup
+from bankmart.operators import collect_hot_keys, latest_per_key, lookup
 from bankmart.schemas import RAW_COLUMNS
 
 
@@ -138,20 +138,30 @@ def fact_core(transactions: DataFrame, failed_status: str = FAILED_STATUS) -> Da
     )
 
 
+def transaction_hot_keys(transactions: DataFrame) -> dict:
+    """Hot account and customer ids of the raw transactions, from one sampled scan.
+
+    Runs one small job. Used by every join on those ids in a query: the fact
+    lookups and the quality checks. Rows the fact drops only make keys cooler.
+    """
+    return collect_hot_keys(transactions, ["account_id", "customer_id"])
+
+
 def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
-                      failed_status: str = FAILED_STATUS) -> DataFrame:
+                      failed_status: str = FAILED_STATUS, hot: dict = None) -> DataFrame:
     """One fact row per transaction record that did not fail, with looked-up attributes.
 
     Product comes from the account's newest record, region, branch and
     segment (untrimmed) from the transaction customer's newest record; a miss
-    gives 'Unknown'.
+    gives 'Unknown'. ``hot`` is ``transaction_hot_keys`` of the raw
+    transactions, estimated here when not given.
     """
     kept = fact_core(transactions, failed_status)
-    with_product = lookup(kept, current_accounts(accounts), "account_id", ["product"])
-    # The account lookup leaves customer ids as they are, so their hot keys are
-    # sampled from the kept rows rather than from the output of the first join.
+    hot = hot if hot is not None else transaction_hot_keys(transactions)
+    with_product = lookup(kept, current_accounts(accounts), "account_id", ["product"],
+                          hot=hot["account_id"])
     with_customer = lookup(with_product, current_customers(customers), "customer_id",
-                           ["region", "branch", "segment"], hot=hot_keys(kept, "customer_id"))
+                           ["region", "branch", "segment"], hot=hot["customer_id"])
     return with_customer.select(
         "transaction_id", "date", "account_id", "customer_id", "product", "type",
         "amount", "channel", "status", "region", "branch", "segment",

@@ -11,7 +11,7 @@ import contextlib
 import io
 
 from bankmart import jobs
-from bankmart.operators import hot_keys
+from bankmart.operators import collect_hot_keys
 from tests.fixtures import write_delivery
 
 CUSTOMERS = [(f"c{i}", f"n{i}", "Retail", "30", "North", "n1", "2020-01-01") for i in range(40)]
@@ -68,11 +68,9 @@ def test_hot_keys_are_found_with_their_splits(spark, tmp_path):
         "customers": CUSTOMERS, "accounts": ACCOUNTS, "bank_transactions": _transactions()})
     with settings(spark, SKEWED):
         core = jobs.Star(spark, folder).core
-        got = sorted(tuple(r) for r in hot_keys(core, "account_id").collect())
-        customers = dict(tuple(r) for r in hot_keys(core, "customer_id").collect())
+        hot = collect_hot_keys(core, ["account_id", "customer_id"])
     # a0 holds 800 of the 2,000 rows: 8 splits of 100; the other accounts hold 50 or none.
-    assert got == [("a0", 8)]
-    assert customers == {"c0": 8}
+    assert hot == {"account_id": [("a0", 8)], "customer_id": [("c0", 8)]}
 
 
 def test_hot_key_lookups_split_and_match(spark, tmp_path):
