@@ -143,8 +143,13 @@ def transaction_hot_keys(transactions: DataFrame) -> dict:
 
     Runs one small job. Used by every join on those ids in a query: the fact
     lookups and the quality checks. Rows the fact drops only make keys cooler.
+    A stream has no rows yet to sample, so it gets none; pass hot keys
+    estimated from stored history to ``fact_transactions`` instead.
     """
-    return collect_hot_keys(transactions, ["account_id", "customer_id"])
+    keys = ["account_id", "customer_id"]
+    if transactions.isStreaming:
+        return {k: [] for k in keys}
+    return collect_hot_keys(transactions, keys)
 
 
 def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
