@@ -42,6 +42,12 @@ class Star:
         return star.fact_transactions(r.bank_transactions, r.accounts, r.customers,
                                       hot=self.hot)
 
+    def fact_with(self, *attributes: str) -> DataFrame:
+        """Fact rows with only the looked-up columns ``attributes``; same rows as ``fact``."""
+        r = self.raw
+        return star.fact_with(r.bank_transactions, r.accounts, r.customers, attributes,
+                              hot=self.hot)
+
     @property
     def core(self) -> DataFrame:
         """Fact rows without the looked-up columns; same rows as ``fact``."""
@@ -102,7 +108,7 @@ def revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_product_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_product_channel(Star(spark, folder).fact)
+    return reports.revenue_by_product_channel(Star(spark, folder).fact_with("product"))
 
 
 def segment_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +117,7 @@ def segment_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.regional_performance(Star(spark, folder).fact)
+    return reports.regional_performance(Star(spark, folder).fact_with("region"))
 
 
 def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,23 +146,23 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # Trends -----------------------------------------------------------------------
 
 def branch_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.branch_monthly_kpis(Star(spark, folder).fact)
+    return trends.branch_monthly_kpis(Star(spark, folder).fact_with("branch"))
 
 
 def regional_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.regional_mom_growth(Star(spark, folder).fact)
+    return trends.regional_mom_growth(Star(spark, folder).fact_with("region"))
 
 
 def segment_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.segment_monthly_revenue(Star(spark, folder).fact)
+    return trends.segment_monthly_revenue(Star(spark, folder).fact_with("segment"))
 
 
 def product_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.product_monthly_revenue(Star(spark, folder).fact)
+    return trends.product_monthly_revenue(Star(spark, folder).fact_with("product"))
 
 
 def channel_monthly_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.channel_monthly_mix(Star(spark, folder).fact)
+    return trends.channel_monthly_mix(Star(spark, folder).core)
 
 
 def monthly_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +198,8 @@ def monthly_net_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def branch_revenue_rank_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.branch_revenue_rank_monthly(Star(spark, folder).fact)
+    return trends.branch_revenue_rank_monthly(
+        Star(spark, folder).fact_with("region", "branch"))
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +230,7 @@ def age_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_by_segment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.channel_by_segment_mix(Star(spark, folder).fact)
+    return customers.channel_by_segment_mix(Star(spark, folder).fact_with("segment"))
 
 
 def top_customers_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +320,7 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.branch_revenue_vs_target(s.fact, s.raw.branch_targets)
+    return targets.branch_revenue_vs_target(s.fact_with("branch"), s.raw.branch_targets)
 
 
 def bank_revenue_vs_total_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,12 +330,12 @@ def bank_revenue_vs_total_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.regional_revenue_vs_target(s.fact, s.raw.branch_targets)
+    return targets.regional_revenue_vs_target(s.fact_with("region"), s.raw.branch_targets)
 
 
 def ytd_branch_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.ytd_branch_revenue_vs_target(s.fact, s.raw.branch_targets)
+    return targets.ytd_branch_revenue_vs_target(s.fact_with("branch"), s.raw.branch_targets)
 
 
 def new_accounts_vs_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,12 +345,13 @@ def new_accounts_vs_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_disbursement_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.loan_disbursement_vs_target(s.fact, s.raw.branch_targets)
+    return targets.loan_disbursement_vs_target(s.fact_with("product", "branch"),
+                                                s.raw.branch_targets)
 
 
 def target_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.target_coverage_check(s.fact, s.raw.branch_targets)
+    return targets.target_coverage_check(s.fact_with("branch"), s.raw.branch_targets)
 
 
 # Jobs that write tables ---------------------------------------------------------

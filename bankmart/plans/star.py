@@ -152,6 +152,39 @@ def transaction_hot_keys(transactions: DataFrame) -> dict:
     return collect_hot_keys(transactions, keys)
 
 
+ACCOUNT_ATTRIBUTES = ("product",)
+CUSTOMER_ATTRIBUTES = ("region", "branch", "segment")
+
+
+def fact_with(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
+              attributes, failed_status: str = FAILED_STATUS, hot: dict = None) -> DataFrame:
+    """Fact rows with only the looked-up ``attributes`` a query needs.
+
+    ``attributes`` is a subset of product (from the account's newest record)
+    and region, branch, segment (from the customer's newest record). A lookup
+    whose attributes are all unused is skipped, which saves a join, and at
+    scale a shuffle of the transaction table. The lookups never add or drop
+    rows, so the rows are those of ``fact_transactions``.
+    """
+    attributes = list(attributes)
+    unknown = set(attributes) - set(ACCOUNT_ATTRIBUTES) - set(CUSTOMER_ATTRIBUTES)
+    if unknown:
+        raise ValueError(f"not a looked-up fact column: {sorted(unknown)}")
+    rows = fact_core(transactions, failed_status)
+    if not attributes:
+        return rows
+    hot = hot if hot is not None else transaction_hot_keys(transactions)
+    from_account = [c for c in ACCOUNT_ATTRIBUTES if c in attributes]
+    from_customer = [c for c in CUSTOMER_ATTRIBUTES if c in attributes]
+    if from_account:
+        rows = lookup(rows, current_accounts(accounts), "account_id", from_account,
+                      hot=hot["account_id"])
+    if from_customer:
+        rows = lookup(rows, current_customers(customers), "customer_id", from_customer,
+                      hot=hot["customer_id"])
+    return rows
+
+
 def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
                       failed_status: str = FAILED_STATUS, hot: dict = None) -> DataFrame:
     """One fact row per transaction record that did not fail, with looked-up attributes.
@@ -161,13 +194,9 @@ def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: D
     gives 'Unknown'. ``hot`` is ``transaction_hot_keys`` of the raw
     transactions, estimated here when not given.
     """
-    kept = fact_core(transactions, failed_status)
-    hot = hot if hot is not None else transaction_hot_keys(transactions)
-    with_product = lookup(kept, current_accounts(accounts), "account_id", ["product"],
-                          hot=hot["account_id"])
-    with_customer = lookup(with_product, current_customers(customers), "customer_id",
-                           ["region", "branch", "segment"], hot=hot["customer_id"])
-    return with_customer.select(
+    rows = fact_with(transactions, accounts, customers,
+                     ACCOUNT_ATTRIBUTES + CUSTOMER_ATTRIBUTES, failed_status, hot)
+    return rows.select(
         "transaction_id", "date", "account_id", "customer_id", "product", "type",
         "amount", "channel", "status", "region", "branch", "segment",
     )

@@ -55,3 +55,11 @@ def test_top_customers_is_an_ordered_take(spark, sf0001):
 def test_newest_record_limits_each_key_before_the_shuffle(spark, sf0001):
     plan = plan_text(jobs.current_accounts(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_reports_run_only_the_lookups_they_use(spark, sf0001):
+    branch_only = plan_text(jobs.branch_revenue_vs_target(spark, sf0001))
+    assert "accounts.parquet" not in branch_only and "customers.parquet" in branch_only
+    product_only = plan_text(jobs.product_monthly_revenue(spark, sf0001))
+    assert "accounts.parquet" in product_only and "customers.parquet" not in product_only
+    assert "Join" not in plan_text(jobs.channel_monthly_mix(spark, sf0001))
