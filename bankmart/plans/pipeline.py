@@ -76,13 +76,17 @@ def star_schema_full_refresh(spark: SparkSession, raw: RawTables, out_folder: st
         .parquet(os.path.join(out_folder, "fact_monthly_kpis"))
 
     written = read_star(spark, out_folder)
+    # One pass over the transactions gives both their extract and skipped counts.
+    transactions = raw.bank_transactions.agg(
+        F.count(F.lit(1)).alias("extracted"),
+        F.count_if(F.col("status").eqNullSafe(failed_status)).alias("skipped"),
+    ).selectExpr("stack(2, 'extract', 'bank_transactions', extracted, "
+                 "'skipped', 'bank_transactions', skipped) as (stage, table_name, row_count)")
+    others = [name for name in RAW_COLUMNS if name != "bank_transactions"]
     extract = _count_rows(spark, "extract",
-                          [(name, raw_columns(raw.table(name), name)) for name in RAW_COLUMNS])
-    skipped = _count_rows(spark, "skipped", [(
-        "bank_transactions",
-        raw.bank_transactions.filter(F.col("status").eqNullSafe(failed_status)))])
+                          [(name, raw_columns(raw.table(name), name)) for name in others])
     load = _count_rows(spark, "load", [(name, written[name]) for name in STAR_TABLES])
-    audit = extract.unionAll(skipped).unionAll(load)
+    audit = extract.unionAll(transactions).unionAll(load)
     audit.write.mode("overwrite").parquet(audit_path)
     return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path)
 
