@@ -119,7 +119,9 @@ def salted_join(large: DataFrame, small: DataFrame, large_key: str, small_key: s
     if isinstance(hot, list) and not hot or not _setting(large, ENABLED):
         return large.join(small, large[large_key] == small[small_key], how)
     if isinstance(hot, list):
-        hot = large.sparkSession.createDataFrame(hot, "_hot_key string, _splits int")
+        # One entry per key: a repeated key would repeat its rows.
+        unique = sorted(dict(hot).items(), key=lambda kv: (kv[0] is not None, kv[0]))
+        hot = large.sparkSession.createDataFrame(unique, "_hot_key string, _splits int")
     hot = F.broadcast(hot if hot is not None else hot_keys(large, large_key))
     key_type = large.schema[large_key].dataType
     large_cols = large.columns

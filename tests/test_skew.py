@@ -99,3 +99,21 @@ def test_hot_key_reports_match(spark, tmp_path):
     with settings(spark, SKEWED):
         for n in names:
             assert sorted(tuple(r) for r in getattr(jobs, n)(spark, folder).collect()) == want[n], n
+
+
+def test_salted_join_matches_plain_join_for_every_join_type(spark):
+    from bankmart.operators import salted_join
+
+    # Made-up keys: k1 is hot and given twice (kept once), NULL keys are hot too.
+    large = spark.createDataFrame(
+        [(f"r{i}", "k1" if i % 2 else ("k2" if i % 3 else None)) for i in range(60)]
+        + [("x", "k9")], "rid string, key string")
+    small = spark.createDataFrame([("k1", 1), ("k2", 2), ("k3", 3), (None, 4)],
+                                  "skey string, v int")
+    hot = [("k1", 4), ("k1", 4), (None, 3)]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = large.join(small, large["key"] == small["skey"], how)
+        salted = salted_join(large, small, "key", "skey", how, hot=hot)
+        assert salted.columns == plain.columns, how
+        assert sorted(map(tuple, salted.collect()), key=str) == \
+            sorted(map(tuple, plain.collect()), key=str), how
