@@ -112,17 +112,22 @@ def salted_join(large: DataFrame, small: DataFrame, large_key: str, small_key: s
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'; column names of
     the two sides must not overlap. ``hot`` is a list from
     ``collect_hot_keys`` (an empty list means the plain join), a DataFrame
-    like ``hot_keys``' or None to sample ``large`` within the plan. The helper
+    like ``hot_keys``', or None to estimate it from ``large`` now, in one
+    small job (a stream, having no rows yet, gets the plain join). The helper
     columns are dropped from the result. With ``bankmart.skew.enabled`` false
     this is the plain join.
     """
-    if isinstance(hot, list) and not hot or not _setting(large, ENABLED):
+    if not _setting(large, ENABLED) or (hot is None and large.isStreaming):
+        return large.join(small, large[large_key] == small[small_key], how)
+    if hot is None:
+        hot = collect_hot_keys(large, [large_key])[large_key]
+    if isinstance(hot, list) and not hot:
         return large.join(small, large[large_key] == small[small_key], how)
     if isinstance(hot, list):
         # One entry per key: a repeated key would repeat its rows.
         unique = sorted(dict(hot).items(), key=lambda kv: (kv[0] is not None, kv[0]))
         hot = large.sparkSession.createDataFrame(unique, "_hot_key string, _splits int")
-    hot = F.broadcast(hot if hot is not None else hot_keys(large, large_key))
+    hot = F.broadcast(hot)
     key_type = large.schema[large_key].dataType
     large_cols = large.columns
     row_hash = F.xxhash64(*[F.col(c) for c in large_cols])
