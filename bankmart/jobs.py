@@ -252,6 +252,10 @@ def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.inactive_customers(s.core, s.raw.customers)
 
 
+def branch_new_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.branch_new_customers_monthly(load_raw(spark, folder).customers)
+
+
 def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return customers.segment_revenue(s.core, s.dim_customer)

@@ -167,3 +167,19 @@ def segment_revenue(fact: DataFrame, dim_customer: DataFrame,
     return (per_customer.join(dim_customer, "customer_id", "inner")
                         .groupBy("segment")
                         .agg(F.sum("value").cast("decimal(22,2)").alias("total_revenue")))
+
+
+def branch_new_customers_monthly(customers: DataFrame) -> DataFrame:
+    """Customers joining per branch and month, with each branch's running total.
+
+    Each customer counts once, by its newest record: its branch (NULL is a
+    group of its own) and the month of its join date. ``cumulative_customers``
+    adds up a branch's months in order; the window runs over the aggregated
+    branch-months only.
+    """
+    joined = current_customers(customers).select(
+        month_key(parse_date(F.col("join_date"), "customers.join_date")).alias("month"), "branch")
+    per_month = joined.groupBy("month", "branch").agg(F.count(F.lit(1)).alias("new_customers"))
+    running = (Window.partitionBy("branch").orderBy("month")
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_month.withColumn("cumulative_customers", F.sum("new_customers").over(running))

@@ -1,4 +1,4 @@
-"""Net flow, branch ranking and segment balances on small deliveries, values worked out by hand.
+"""Net flow, branch ranking, segment balances and new customers on small deliveries, by hand.
 
 All ids, names and amounts below are made up for the tests.
 """
@@ -71,3 +71,17 @@ def test_segment_balance_summary(spark, tmp_path):
         ("Unknown", "Savings Account", 2, D("-9.99"), D("-5.00")),
         ("Wealth", "Credit Card", 1, D("0.00"), D("0.00")),
     ]
+
+
+def test_branch_new_customers_monthly(spark, tmp_path):
+    folder = write_delivery(spark, str(tmp_path))
+    got = rows(jobs.branch_new_customers_monthly(spark, folder).orderBy("month", "branch"))
+    assert got == [
+        # An unpadded join date ('2020-1-1') lands in its real month.
+        ("2020-01", "e1", 1, 1),
+        ("2021-01", "s1", 2, 2),
+        # c2 counts once, by its newer record.
+        ("2023-01", "n1", 1, 1),
+        ("2023-01", "n2", 1, 1),
+        ("2024-01", "e1", 1, 2),
+    ]
