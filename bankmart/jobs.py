@@ -252,6 +252,11 @@ def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.inactive_customers(s.core, s.raw.customers)
 
 
+def channel_shift_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return customers.channel_shift_by_age_group(s.core, s.raw.customers)
+
+
 def branch_new_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return customers.branch_new_customers_monthly(load_raw(spark, folder).customers)
 

@@ -20,7 +20,7 @@ from bankmart.functions import (
     strip_text,
     sum_money,
 )
-from bankmart.operators import share_within, top_k_per_group
+from bankmart.operators import lookup, share_within, top_k_per_group
 from bankmart.plans.reports import facts_per_customer
 from bankmart.plans.star import current_customers
 
@@ -183,3 +183,26 @@ def branch_new_customers_monthly(customers: DataFrame) -> DataFrame:
     running = (Window.partitionBy("branch").orderBy("month")
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per_month.withColumn("cumulative_customers", F.sum("new_customers").over(running))
+
+
+def channel_shift_by_age_group(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each age group's channel mix, quarter by quarter ('2022-Q1').
+
+    The age group is that of the transaction customer's newest record;
+    'Unknown' when the id is NULL or has no record. Facts are counted per
+    (customer, quarter, channel) before the lookup, so a customer with a large
+    share of the transactions reaches the join as a handful of rows.
+    ``share_pct`` is the channel's percentage of the age group's transactions
+    in that quarter.
+    """
+    quarter = F.concat(F.year("date").cast("string"), F.lit("-Q"),
+                       F.quarter("date").cast("string"))
+    per_customer = (fact.groupBy("customer_id", quarter.alias("quarter"), "channel")
+                        .agg(F.count(F.lit(1)).alias("_n")))
+    ages = current_customers(customers).select(
+        "customer_id", age_group(parse_int(F.col("age"), "customers.age")).alias("age_group"))
+    with_age = lookup(per_customer, ages, "customer_id", ["age_group"], hot=[])
+    grouped = (with_age.groupBy("quarter", "age_group", "channel")
+                       .agg(F.sum("_n").alias("transactions")))
+    return grouped.withColumn("share_pct",
+                              share_within(F.col("transactions"), ["quarter", "age_group"]))

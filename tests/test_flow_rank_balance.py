@@ -1,4 +1,4 @@
-"""Net flow, branch ranking, segment balances and new customers on small deliveries, by hand.
+"""Net flow, ranks, balances, new customers and channel shift on small deliveries, by hand.
 
 All ids, names and amounts below are made up for the tests.
 """
@@ -85,3 +85,20 @@ def test_branch_new_customers_monthly(spark, tmp_path):
         ("2023-01", "n2", 1, 1),
         ("2024-01", "e1", 1, 2),
     ]
+
+
+def test_channel_shift_by_age_group(spark, tmp_path):
+    folder = write_delivery(spark, str(tmp_path))
+    got = rows(jobs.channel_shift_by_age_group(spark, folder)
+               .orderBy("quarter", "age_group", "channel"))
+    assert got == [
+        ("2022-Q1", "18-25", "Online", 1, D("100.0")),
+        # c2's newer record (age 27) decides its group.
+        ("2022-Q1", "26-40", "ATM", 1, D("100.0")),
+        ("2022-Q1", "60+", "Online", 1, D("100.0")),
+        # An unknown customer and a NULL customer id.
+        ("2022-Q1", "Unknown", "Branch", 1, D("50.0")),
+        ("2022-Q1", "Unknown", "Phone", 1, D("50.0")),
+        ("2022-Q2", "18-25", "ATM", 1, D("100.0")),
+        ("2022-Q2", "41-60", "Online", 1, D("100.0")),
+    ]
