@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from bankmart.constants import REVENUE_TYPES
 from bankmart.functions import (
     age_group,
-    is_revenue,
     month_key,
     parse_date,
     parse_int,
