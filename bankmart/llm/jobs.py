@@ -14,6 +14,8 @@ from bankmart.llm.chat import format_chats, loss_text, read_chat
 from bankmart.llm.language import fit_language_model, identify_language
 from bankmart.llm.lines import dedup_lines
 from bankmart.llm.mixing import mix_sources
+from bankmart.llm.private import KINDS, find_private_data
+from bankmart.llm.quality import judge_quality
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +86,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         digest(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in each document, and how many of each kind the rules prove."""
+    found = find_private_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *[F.size(F.filter("rule_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in KINDS],
+        digest(span_list(F.col("rule_spans"))).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is good and that it is toxic, and whether to keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    judged = judge_quality(docs, read_table(spark, folder, "labels"))
+    return judged.withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxic") < 0.5))

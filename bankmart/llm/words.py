@@ -75,9 +75,9 @@ def blocks(offsets: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]
         row = end
 
 
-def hashed_words(texts: pa.Array, lower: bool = False
+def hashed_words(texts: pa.Array, lower: bool = False, separators: bytes = BLANKS
                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The words ``[^\\x20\\x09-\\x0D]+`` of each text, hashed.
+    """The words of each text, hashed: its longest runs without ``separators``.
 
     Yields blocks ``(row, hashes, bounds)``: text ``row + i`` has the words
     ``hashes[bounds[i]:bounds[i + 1]]``. ``lower`` folds A-Z first. Memory
@@ -86,7 +86,7 @@ def hashed_words(texts: pa.Array, lower: bool = False
     values = mix(np.arange(1, 257, dtype=np.uint64) * _FACTOR)
     if lower:
         values[65:91] = values[97:123]
-    values[list(BLANKS)] = 0
+    values[list(separators)] = 0
     data, offsets = text_buffers(texts)
     for row, end in blocks(offsets):
         first, last = offsets[row], offsets[end]
