@@ -16,6 +16,7 @@ from bankmart.llm.lines import dedup_lines
 from bankmart.llm.mixing import mix_sources
 from bankmart.llm.private import KINDS, find_private_data
 from bankmart.llm.quality import judge_quality
+from bankmart.llm.repeats import remove_repeats
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +108,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     judged = judge_quality(docs, read_table(spark, folder, "labels"))
     return judged.withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxic") < 0.5))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and a digest of each document after passages of earlier documents are removed."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", digest(F.col("text")).alias("kept_sha256"))
