@@ -17,6 +17,7 @@ from bankmart.llm.mixing import mix_sources
 from bankmart.llm.private import KINDS, find_private_data
 from bankmart.llm.quality import judge_quality
 from bankmart.llm.repeats import remove_repeats
+from bankmart.llm.vectors import link_vectors
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,3 +115,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and a digest of each document after passages of earlier documents are removed."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", digest(F.col("text")).alias("kept_sha256"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings, whatever their labels."""
+    return link_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
