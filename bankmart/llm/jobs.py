@@ -17,6 +17,7 @@ from bankmart.llm.mixing import mix_sources
 from bankmart.llm.private import KINDS, find_private_data
 from bankmart.llm.quality import judge_quality
 from bankmart.llm.repeats import remove_repeats
+from bankmart.llm.similar import link_similar
 from bankmart.llm.vectors import link_vectors
 
 
@@ -120,3 +121,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and components of all embeddings, whatever their labels."""
     return link_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate component of each document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return link_similar(docs).select("doc_id", "n_shingles", "component_id")
