@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.llm.words import unpacked
+
 # Word bytes are 0-9, a-z and everything beyond ASCII; A-Z count as a-z.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
               for b in range(256))
@@ -189,9 +191,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 1
     rows = rows.select("row", "text", "found", spans.alias("spans")).select(
         "row", "text", "found",
         clean(F.when(F.size("spans") > 0, F.col("text")), "spans").alias("clean"))
-    return rows.select("row.*", F.struct("text", "found", "clean").alias("_out")).withColumns({
-        "n_words": F.col("_out.found")[0]["n_words"],
-        "n_hit": F.col("_out.clean.n_hit"),
-        "items": F.array_sort(F.array_distinct(F.flatten(F.col("_out.found.items")))),
-        "clean_text": F.coalesce("_out.clean.text", "_out.text"),
-    }).drop("_out")
+    return unpacked(rows, docs.columns, {
+        "n_words": F.col("found")[0]["n_words"],
+        "n_hit": F.col("clean.n_hit"),
+        "items": F.array_sort(F.array_distinct(F.flatten("found.items"))),
+        "clean_text": F.coalesce("clean.text", "text"),
+    })

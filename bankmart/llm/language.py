@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.llm.words import blocks, text_buffers
+from bankmart.llm.words import blocks, text_buffers, unpacked
 
 UNKNOWN = "und"
 FEATURES = 1 << 14
@@ -148,6 +148,6 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, min_lead: fl
              pa.array(np.where(letters, scores, 0.0)), pa.array(~letters | (leads < min_lead))],
             ["lang", "score", "ambiguous"])
 
-    return docs.withColumn("_out", predict("text")).withColumns({
-        "lang_pred": F.col("_out.lang"), "score": F.col("_out.score"),
-        "ambiguous": F.col("_out.ambiguous")}).drop("_out")
+    rows = docs.select(F.struct("*").alias("row"), predict("text").alias("found"))
+    return unpacked(rows, docs.columns, {"lang_pred": F.col("found.lang"), "score": F.col("found.score"),
+                                         "ambiguous": F.col("found.ambiguous")})

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.llm.words import BLANKS, document_key
+from bankmart.llm.words import BLANKS, document_key, unpacked
 
 
 def _key(line: bytes, min_chars: int) -> bytes | None:
@@ -65,5 +65,5 @@ def dedup_lines(docs: DataFrame, max_documents: int = 1, min_chars: int = 10) ->
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     built = (rows.join(dropped, "doc", "left")
              .select("row", rebuild("row.text", "dropped").alias("built")))
-    return built.select("row.*", "built").withColumns(
-        {name: F.col("built")[name] for name in ("text", "n_lines", "n_dropped")}).drop("built")
+    return unpacked(built, docs.columns, {
+        name: F.col("built")[name] for name in ("text", "n_lines", "n_dropped")})

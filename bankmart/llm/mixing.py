@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.llm.words import document_key
+from bankmart.llm.words import document_key, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -87,7 +87,6 @@ def mix_sources(docs: DataFrame, weight: Column = None, weights: tuple = (5, 2,
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.round(F.col("target") - epochs * F.col("source_size")) - F.col("before") - F.col("within")
     taken = epochs * F.col("size") + F.least(F.col("size"), F.greatest(left, F.lit(0))).cast("long")
-    return (placed.select("row.*", F.struct("size", "source_size", "target",
-                                            taken.cast("long").alias("taken")).alias("_out"))
-            .withColumns({name: F.col("_out")[name] for name in ("size", "source_size", "target", "taken")})
-            .drop("_out"))
+    return unpacked(placed, docs.columns, {
+        "size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"),
+        "taken": taken.cast("long")})

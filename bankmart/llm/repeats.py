@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.llm.words import POWERS, document_key, hashed_words, mix, window_hashes
+from bankmart.llm.words import POWERS, document_key, hashed_words, mix, unpacked, window_hashes
 
 _NONE = np.uint64(2 ** 64 - 1)
 
@@ -231,5 +231,5 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
 
     kept = (rows.join(spans, (F.col("doc") == F.col("span_doc")) & (F.col("mark") == F.col("span_mark")), "left")
             .select("row", keep("row.text", "starts", "counts").alias("kept")))
-    return kept.select("row.*", F.col("kept").alias("_out")).withColumns(
-        {name: F.col("_out")[name] for name in ("text", "n_words", "n_removed")}).drop("_out")
+    return unpacked(kept, docs.columns, {
+        name: F.col("kept")[name] for name in ("text", "n_words", "n_removed")})

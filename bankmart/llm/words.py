@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stands for a NULL document id: sorts after every real one.
@@ -23,6 +23,13 @@ def document_key(column="doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(LAST_ID))
 
 
+def unpacked(rows: DataFrame, columns: list[str], results: dict[str, Column], row: str = "row") -> DataFrame:
+    """The ``columns`` held in struct ``row``, with ``results`` in place of those of the same name."""
+    new = {name.lower() for name in results}
+    return rows.select(*[F.col(row)[name].alias(name) for name in columns if name.lower() not in new],
+                       *[value.alias(name) for name, value in results.items()])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit permutation of each value."""
     values = (values ^ (values >> np.uint64(30))) * _MIX[0]
