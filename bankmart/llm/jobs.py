@@ -36,23 +36,16 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_lines(docs).select("doc_id", "n_lines", "n_dropped", digest(F.col("text")).alias("kept_sha256"))
 
 
-def quality_weight(spark: SparkSession, folder: str) -> DataFrame:
+def quality_weight(labels: DataFrame) -> DataFrame:
     """Sampling weight per labelled document: 2 for good quality, 0.5 for bad, their mean if both."""
-    return (read_table(spark, folder, "labels").groupBy(F.col("doc_id").alias("labelled"))
+    return (labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
             .agg(F.avg(0.5 + 1.5 * F.col("quality")).alias("weight")))
 
 
-def with_quality_weight(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``weight`` column from the quality labels; 1 without a label."""
-    weights = quality_weight(spark, folder)
-    return (docs.join(weights, F.col("doc_id") == F.col("labelled"), "left")
-            .withColumn("weight", F.coalesce("weight", F.lit(1.0))).drop("labelled"))
-
-
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document gives to a mix of all sources at their target weights."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    mixed = mix_sources(with_quality_weight(spark, folder, docs), F.col("weight"))
+    mixed = mix_sources(docs, quality_weight(read_table(spark, folder, "labels")))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 

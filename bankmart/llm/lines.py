@@ -60,7 +60,9 @@ def dedup_lines(docs: DataFrame, max_documents: int = 1, min_chars: int = 10) ->
     shared = (lines.groupBy("key")
               .agg(F.count_distinct("doc").alias("documents"), F.min("doc").alias("first"))
               .where(F.col("documents") > max_documents))
-    dropped = (lines.join(shared, "key").where(F.col("doc") != F.col("first"))
+    # The second key makes Spark shuffle both sides anew, so it can split a line that very many documents hold.
+    again = F.xxhash64("key").alias("hash")
+    dropped = (lines.select("*", again).join(shared.select("*", again), ["key", "hash"]).where(F.col("doc") != F.col("first"))
                .groupBy("doc").agg(F.collect_set("key").alias("dropped")))
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     built = (rows.join(dropped, "doc", "left")
