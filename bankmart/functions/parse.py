@@ -13,9 +13,9 @@ optional values parse to NULL instead. The accepted grammar:
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Wide enough that any realistic money text converts without loss before rounding.
 _WIDE_DECIMAL = "decimal(38,18)"

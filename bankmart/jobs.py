@@ -6,8 +6,6 @@ Parquet tables (``customers``, ``accounts``, ``bank_transactions``,
 caller acts on it, except for jobs that write tables, which say so.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.plans import (
@@ -31,22 +29,15 @@ class Star:
     def __init__(self, spark: SparkSession, folder: str):
         self.raw = load_raw(spark, folder)
 
-    @cached_property
-    def hot(self) -> dict:
-        """Hot account and customer ids, estimated once for all joins of the query."""
-        return star.transaction_hot_keys(self.raw.bank_transactions)
-
     @property
     def fact(self) -> DataFrame:
         r = self.raw
-        return star.fact_transactions(r.bank_transactions, r.accounts, r.customers,
-                                      hot=self.hot)
+        return star.fact_transactions(r.bank_transactions, r.accounts, r.customers)
 
     def fact_with(self, *attributes: str) -> DataFrame:
         """Fact rows with only the looked-up columns ``attributes``; same rows as ``fact``."""
         r = self.raw
-        return star.fact_with(r.bank_transactions, r.accounts, r.customers, attributes,
-                              hot=self.hot)
+        return star.fact_with(r.bank_transactions, r.accounts, r.customers, attributes)
 
     @property
     def core(self) -> DataFrame:
@@ -139,8 +130,7 @@ def account_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return reports.data_quality_report(s.core, s.dim_account,
-                                       hot_accounts=s.hot["account_id"])
+    return reports.data_quality_report(s.core, s.dim_account)
 
 
 # Trends -----------------------------------------------------------------------
@@ -292,16 +282,15 @@ def dormant_account_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_owner_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return accounts.account_owner_mismatch(s.raw.bank_transactions, s.raw.accounts,
-                                           hot_accounts=s.hot["account_id"])
+    return accounts.account_owner_mismatch(s.raw.bank_transactions, s.raw.accounts)
 
 
 # Data quality -----------------------------------------------------------------
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return quality.orphan_transactions(s.fact, s.raw.accounts,
-                                       hot_accounts=s.hot["account_id"])
+    orphans = quality.orphan_transactions(s.raw.bank_transactions, s.raw.accounts)
+    return star.fact_transactions(orphans, s.raw.accounts, s.raw.customers)
 
 
 def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:

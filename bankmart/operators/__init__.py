@@ -2,7 +2,7 @@
 
 from bankmart.operators.latest import latest_per_key
 from bankmart.operators.lookup import lookup
-from bankmart.operators.skew import collect_hot_keys, hot_keys, salted_join
+from bankmart.operators.spread import spread_join
 from bankmart.operators.windows import (
     calendar_lag,
     previous_value,
@@ -11,6 +11,6 @@ from bankmart.operators.windows import (
 )
 
 __all__ = [
-    "calendar_lag", "collect_hot_keys", "hot_keys", "latest_per_key", "lookup", "previous_value",
-    "salted_join", "share_within", "top_k_per_group",
+    "calendar_lag", "latest_per_key", "lookup", "previous_value", "share_within", "spread_join",
+    "top_k_per_group",
 ]

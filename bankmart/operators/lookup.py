@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.constants import UNKNOWN
-from bankmart.operators.skew import salted_join
+from bankmart.operators.spread import spread_join
 
 
 def lookup(facts: DataFrame, side: DataFrame, key: str, columns, default: str = UNKNOWN,
-           side_key: str = None, hot: DataFrame = None) -> DataFrame:
+           side_key: str = None) -> DataFrame:
     """Add ``columns`` of ``side`` to ``facts`` by a left equi-join on ``key``.
 
     ``side`` must hold at most one row per key, so the join never adds or
     drops fact rows. A fact whose key finds no row (a NULL key finds none)
     gets ``default`` in every looked-up column; a matched NULL value stays
     NULL, because the miss is detected with a match marker, not coalesce.
-    Spark chooses broadcast or sort-merge from the side's measured size; keys
-    that carry a large share of the facts are split across tasks by
-    ``salted_join``. ``hot`` may pass in hot keys already estimated from
-    rows with the same key values (by default they are sampled from ``facts``).
+    Spark chooses broadcast or sort-merge from the side's measured size, and can
+    split keys that carry a large share of the facts (see ``spread_join``).
     """
     side_key = side_key or key
     marker = "_lookup_hit"
@@ -27,7 +25,7 @@ def lookup(facts: DataFrame, side: DataFrame, key: str, columns, default: str =
         F.lit(True).alias(marker),
         *[F.col(c).alias(f"_lookup_{c}") for c in columns],
     )
-    joined = salted_join(facts, prefixed, key, "_lookup_key", "left", hot=hot)
+    joined = spread_join(facts, prefixed, key, "_lookup_key", "left")
     kept = [facts[c] for c in facts.columns if c not in columns]
     added = [
         F.when(F.col(marker), F.col(f"_lookup_{c}")).otherwise(F.lit(default)).alias(c)

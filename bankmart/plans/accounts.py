@@ -11,7 +11,7 @@ from bankmart.functions import (
     strip_text,
     sum_money,
 )
-from bankmart.operators import lookup, salted_join
+from bankmart.operators import lookup, spread_join
 from bankmart.plans.star import current_accounts, current_customers
 
 
@@ -74,14 +74,12 @@ def dormant_account_activity(fact: DataFrame, accounts: DataFrame,
     return per_account.join(dormant, "account_id", "left_semi")
 
 
-def account_owner_mismatch(transactions: DataFrame, accounts: DataFrame,
-                           hot_accounts: DataFrame = None) -> DataFrame:
+def account_owner_mismatch(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transaction rows (failed included) booked to a customer other than the account's owner."""
     owners = current_accounts(accounts).select(
         F.col("account_id").alias("_owner_account"),
         F.col("customer_id").alias("owner_customer_id"))
-    return (salted_join(transactions, owners, "account_id", "_owner_account", "inner",
-                        hot=hot_accounts)
+    return (spread_join(transactions, owners, "account_id", "_owner_account", "inner")
             .filter(F.col("customer_id").isNotNull()
                     & F.col("owner_customer_id").isNotNull()
                     & (F.col("customer_id") != F.col("owner_customer_id")))

@@ -200,7 +200,7 @@ def channel_shift_by_age_group(fact: DataFrame, customers: DataFrame) -> DataFra
                         .agg(F.count(F.lit(1)).alias("_n")))
     ages = current_customers(customers).select(
         "customer_id", age_group(parse_int(F.col("age"), "customers.age")).alias("age_group"))
-    with_age = lookup(per_customer, ages, "customer_id", ["age_group"], hot=[])
+    with_age = lookup(per_customer, ages, "customer_id", ["age_group"])
     grouped = (with_age.groupBy("quarter", "age_group", "channel")
                        .agg(F.sum("_n").alias("transactions")))
     return grouped.withColumn("share_pct",

@@ -18,17 +18,14 @@ from bankmart.functions import (
     parse_date,
     strip_text,
 )
-from bankmart.operators import salted_join
+from bankmart.operators import spread_join
 from bankmart.schemas import RAW_COLUMNS
 
 
-def orphan_transactions(fact: DataFrame, accounts: DataFrame,
-                        hot_accounts: DataFrame = None) -> DataFrame:
+def orphan_transactions(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fact rows whose account id matches no account row (NULL ids included)."""
     known = accounts.select(F.col("account_id").alias("_known_account"))
-    return salted_join(fact, known, "account_id", "_known_account", "left_anti",
-                       hot=hot_accounts) \
-        .select(*fact.columns)
+    return spread_join(fact, known, "account_id", "_known_account", "left_anti")
 
 
 def duplicate_transaction_ids(transactions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bankmart.constants import QUALITY_CHECKS, REVENUE_TYPES
 from bankmart.functions import is_revenue, parse_money, ratio, sum_money
-from bankmart.operators import previous_value, salted_join, share_within
+from bankmart.operators import previous_value, share_within, spread_join
 
 
 def targets_as_decimal(branch_targets: DataFrame) -> DataFrame:
@@ -159,8 +159,7 @@ def account_status_summary(dim_account: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("product"), F.asc_nulls_last("status")))
 
 
-def data_quality_report(fact: DataFrame, dim_account: DataFrame,
-                        hot_accounts: DataFrame = None) -> DataFrame:
+def data_quality_report(fact: DataFrame, dim_account: DataFrame) -> DataFrame:
     """Four counts on the fact, one row each in fixed order, rejecting nothing.
 
     One pass over the fact: the orphan flag comes from a left join to the
@@ -169,8 +168,7 @@ def data_quality_report(fact: DataFrame, dim_account: DataFrame,
     """
     known = dim_account.select(F.col("account_id").alias("_known_account")).distinct() \
         .withColumn("_known", F.lit(True))
-    flagged = salted_join(fact, known, "account_id", "_known_account", "left",
-                          hot=hot_accounts)
+    flagged = spread_join(fact, known, "account_id", "_known_account", "left")
     counts = flagged.agg(
         F.count_if(F.col("customer_id").isNull()).alias("c0"),
         F.count_if(F.col("_known").isNull()).alias("c1"),

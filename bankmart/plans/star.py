@@ -30,7 +30,7 @@ from bankmart.functions import (
     tenure_band,
     try_parse_date,
 )
-from bankmart.operators import collect_hot_keys, latest_per_key, lookup
+from bankmart.operators import latest_per_key, lookup
 from bankmart.schemas import RAW_COLUMNS
 
 
@@ -118,17 +118,26 @@ def kept_transactions(transactions: DataFrame, failed_status: str = FAILED_STATU
     return transactions.filter(~F.col("status").eqNullSafe(failed_status))
 
 
-def fact_core(transactions: DataFrame, failed_status: str = FAILED_STATUS) -> DataFrame:
+def fact_core(transactions: DataFrame, failed_status: str = FAILED_STATUS,
+              check_failed: bool = False) -> DataFrame:
     """Fact rows before the lookups: kept records with typed date and amount.
 
     The failed filter runs first, so a failed row's junk amount is never
     parsed. Because the lookups never add or drop rows, every aggregate that
     does not use product, region, branch or segment can start here and skip
-    both lookup joins (two shuffles of the transaction table).
+    both lookup joins (two shuffles of the transaction table). With
+    ``check_failed`` the dates of failed rows are checked too, which keeps the
+    filter from being pushed into the scan.
     """
-    return kept_transactions(transactions, failed_status).select(
+    date = parse_date(F.col("date"), "bank_transactions.date")
+    if check_failed:
+        failed = F.col("status").eqNullSafe(failed_status)
+        kept = transactions.filter(F.when(failed, date.isNull()).otherwise(F.lit(True)))
+    else:
+        kept = kept_transactions(transactions, failed_status)
+    return kept.select(
         "transaction_id",
-        parse_date(F.col("date"), "bank_transactions.date").alias("date"),
+        date.alias("date"),
         "account_id",
         "customer_id",
         "type",
@@ -138,64 +147,48 @@ def fact_core(transactions: DataFrame, failed_status: str = FAILED_STATUS) -> Da
     )
 
 
-def transaction_hot_keys(transactions: DataFrame) -> dict:
-    """Hot account and customer ids of the raw transactions, from one sampled scan.
-
-    Runs one small job. Used by every join on those ids in a query: the fact
-    lookups and the quality checks. Rows the fact drops only make keys cooler.
-    A stream has no rows yet to sample, so it gets none; pass hot keys
-    estimated from stored history to ``fact_transactions`` instead.
-    """
-    keys = ["account_id", "customer_id"]
-    if transactions.isStreaming:
-        return {k: [] for k in keys}
-    return collect_hot_keys(transactions, keys)
-
-
 ACCOUNT_ATTRIBUTES = ("product",)
 CUSTOMER_ATTRIBUTES = ("region", "branch", "segment")
 
 
 def fact_with(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
-              attributes, failed_status: str = FAILED_STATUS, hot: dict = None) -> DataFrame:
+              attributes, failed_status: str = FAILED_STATUS, check_failed: bool = False) -> DataFrame:
     """Fact rows with only the looked-up ``attributes`` a query needs.
 
     ``attributes`` is a subset of product (from the account's newest record)
     and region, branch, segment (from the customer's newest record). A lookup
     whose attributes are all unused is skipped, which saves a join, and at
     scale a shuffle of the transaction table. The lookups never add or drop
-    rows, so the rows are those of ``fact_transactions``.
+    rows, so the rows are those of ``fact_transactions``. ``check_failed`` is that
+    of ``fact_core``.
     """
     attributes = list(attributes)
     unknown = set(attributes) - set(ACCOUNT_ATTRIBUTES) - set(CUSTOMER_ATTRIBUTES)
     if unknown:
         raise ValueError(f"not a looked-up fact column: {sorted(unknown)}")
-    rows = fact_core(transactions, failed_status)
+    rows = fact_core(transactions, failed_status, check_failed)
     if not attributes:
         return rows
-    hot = hot if hot is not None else transaction_hot_keys(transactions)
     from_account = [c for c in ACCOUNT_ATTRIBUTES if c in attributes]
     from_customer = [c for c in CUSTOMER_ATTRIBUTES if c in attributes]
     if from_account:
-        rows = lookup(rows, current_accounts(accounts), "account_id", from_account,
-                      hot=hot["account_id"])
+        rows = lookup(rows, current_accounts(accounts), "account_id", from_account)
     if from_customer:
-        rows = lookup(rows, current_customers(customers), "customer_id", from_customer,
-                      hot=hot["customer_id"])
+        rows = lookup(rows, current_customers(customers), "customer_id", from_customer)
     return rows
 
 
 def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
-                      failed_status: str = FAILED_STATUS, hot: dict = None) -> DataFrame:
+                      failed_status: str = FAILED_STATUS) -> DataFrame:
     """One fact row per transaction record that did not fail, with looked-up attributes.
 
     Product comes from the account's newest record, region, branch and
     segment (untrimmed) from the transaction customer's newest record; a miss
-    gives 'Unknown'. ``hot`` is ``transaction_hot_keys`` of the raw
-    transactions, estimated here when not given.
+    gives 'Unknown'. A booking date that does not parse fails the job, also on a
+    failed transaction.
     """
     rows = fact_with(transactions, accounts, customers,
-                     ACCOUNT_ATTRIBUTES + CUSTOMER_ATTRIBUTES, failed_status, hot)
+                     ACCOUNT_ATTRIBUTES + CUSTOMER_ATTRIBUTES, failed_status, check_failed=True)
     return rows.select(
         "transaction_id", "date", "account_id", "customer_id", "product", "type",
         "amount", "channel", "status", "region", "branch", "segment",

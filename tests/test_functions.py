@@ -10,6 +10,9 @@ from bankmart.functions import (
     age_group,
     balance_band,
     is_blank,
+    is_date_text,
+    is_integer_text,
+    is_number_text,
     parse_money,
     ratio,
     strip_text,
@@ -105,3 +108,9 @@ def test_sum_money_overflow_fails_instead_of_wrapping(spark):
     if spark.conf.get("spark.sql.ansi.enabled") == "true":
         with pytest.raises(Exception):
             df.agg(sum_money(F.col("v"))).collect()
+
+
+def test_values_ending_in_a_line_end_do_not_parse(spark):
+    df = spark.createDataFrame([("30\n", "1.00\n", "2022-02-03\n")], "i string, n string, d string")
+    assert tuple(df.select(is_integer_text(F.col("i")), is_number_text(F.col("n")),
+                           is_date_text(F.col("d"))).first()) == (False, False, False)

@@ -32,9 +32,10 @@ def test_upsert_latest_matches_current_records_and_is_idempotent(spark, edge, tm
     cols = RAW_COLUMNS["customers"]
     incremental.upsert_latest(spark, path, first, "customer_id", cols)
     incremental.upsert_latest(spark, path, second, "customer_id", cols)
-    once = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    once = sorted(tuple(r) for r in spark.read.parquet(path).select(*cols).collect())
     incremental.upsert_latest(spark, path, second, "customer_id", cols)
-    twice = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    incremental.upsert_latest(spark, path, first, "customer_id", cols)  # an older delivery, again
+    twice = sorted(tuple(r) for r in spark.read.parquet(path).select(*cols).collect())
     want = sorted(tuple(r) for r in jobs.current_customers(spark, edge).collect())
     assert once == want == twice
     assert [r for r in once if r[0] == "c2"][0][2] == "Wealth"
@@ -76,3 +77,20 @@ def test_quality_counter_counts_duplicates_across_batches(spark, edge, tmp_path)
     assert [tuple(r) for r in counter.report().collect()] == want
     assert dict(want)["Duplicate transaction_ids"] == 1
     assert os.path.isdir(str(tmp_path / "quality" / "ids"))
+
+
+def test_quality_counts_after_a_first_batch_without_kept_rows(spark, edge, tmp_path):
+    raw = load_raw(spark, edge)
+    fact = star.fact_core(raw.bank_transactions)
+    counter = incremental.QualityCounter(spark, str(tmp_path / "quality"))
+    counter.merge(fact.limit(0), raw.accounts, 0)
+    counter.merge(fact, raw.accounts, 1)
+    want = [tuple(r) for r in jobs.data_quality_report(spark, edge).collect()]
+    assert [tuple(r) for r in counter.report().collect()] == want
+
+
+def test_failed_row_with_an_impossible_date_stops_the_fact(spark, tmp_path):
+    row = ("t1", "2022-02-30", "a1", "c1", "Fee", "1.00", "ATM", "Failed")
+    folder = write_delivery(spark, str(tmp_path), {"bank_transactions": [row]})
+    with pytest.raises(Exception, match="2022-02-30"):
+        jobs.fact_transactions(spark, folder).collect()

@@ -1,17 +1,16 @@
-"""Hot keys split across tasks give the same results as plain joins.
+"""Hot keys: Spark splits them across tasks, and the rows stay those of a plain join.
 
 One account and its owner carry 40% of the transactions, as a clearing account
-might. With broadcasts off and the hot-key thresholds lowered, the fact joins
-run as sort-merge joins on (key, salt) with the hot keys spread over several
-salts; the rows must equal those of the plain joins. All ids and amounts below
-are made up for the test.
+might. With broadcasts off and low skew thresholds, the executed plan must show
+split joins. All ids and amounts below are made up for the test.
 """
 
 import contextlib
-import io
+
+import pytest
 
 from bankmart import jobs
-from bankmart.operators import collect_hot_keys
+from bankmart.operators import spread_join
 from tests.fixtures import write_delivery
 
 CUSTOMERS = [(f"c{i}", f"n{i}", "Retail", "30", "North", "n1", "2020-01-01") for i in range(40)]
@@ -31,15 +30,13 @@ def _transactions():
 
 SKEWED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "8",
-    # Sample every row; 100 rows make a key hot; 100 rows per split.
-    "bankmart.skew.sampleFraction": "1.0",
-    "bankmart.skew.minSampledRows": "100",
-    "bankmart.skew.rowsPerSplit": "100",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
 }
 
-PLAIN = {"bankmart.skew.enabled": "false"}
-
 
 @contextlib.contextmanager
 def settings(spark, conf):
@@ -56,64 +53,30 @@ def settings(spark, conf):
                 spark.conf.set(k, v)
 
 
-def final_plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
-
-
-def test_hot_keys_are_found_with_their_splits(spark, tmp_path):
-    folder = write_delivery(spark, str(tmp_path), {
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    path = write_delivery(spark, str(tmp_path_factory.mktemp("skewed")), {
         "customers": CUSTOMERS, "accounts": ACCOUNTS, "bank_transactions": _transactions()})
-    with settings(spark, SKEWED):
-        core = jobs.Star(spark, folder).core
-        hot = collect_hot_keys(core, ["account_id", "customer_id"])
-    # a0 holds 800 of the 2,000 rows: 8 splits of 100; the other accounts hold 50 or none.
-    assert hot == {"account_id": [("a0", 8)], "customer_id": [("c0", 8)]}
+    return path
 
 
-def test_hot_key_lookups_split_and_match(spark, tmp_path):
-    folder = write_delivery(spark, str(tmp_path), {
-        "customers": CUSTOMERS, "accounts": ACCOUNTS, "bank_transactions": _transactions()})
-    with settings(spark, PLAIN):
-        want = sorted(tuple(r) for r in jobs.fact_transactions(spark, folder).collect())
+def test_hot_keys_are_split_and_rows_match(spark, folder):
+    want = sorted(tuple(r) for r in jobs.fact_transactions(spark, folder).collect())
     with settings(spark, SKEWED):
-        fact = jobs.fact_transactions(spark, folder)
-        got = sorted(tuple(r) for r in fact.collect())
-        plan = final_plan(fact)
+        transactions = jobs.Star(spark, folder).raw.bank_transactions.repartition(6)
+        owners = jobs.current_accounts(spark, folder).selectExpr("account_id AS known", "product")
+        joined = spread_join(transactions, owners, "account_id", "known", "left")
+        count = len(joined.collect())
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        got = sorted(tuple(r) for r in jobs.fact_transactions(spark, folder).collect())
+    assert "SortMergeJoin(skew=true)" in plan
+    assert count == len(got) == 2000
     assert got == want
-    assert len(got) == 2000
-    assert "SortMergeJoin" in plan and "_salt" in plan
 
 
-def test_hot_key_reports_match(spark, tmp_path):
-    folder = write_delivery(spark, str(tmp_path), {
-        "customers": CUSTOMERS, "accounts": ACCOUNTS, "bank_transactions": _transactions()})
-    names = ["segment_analysis", "top_customers_by_region", "customer_value_summary",
-             "inactive_customers", "account_owner_mismatch", "data_quality_report",
-             "orphan_transactions", "branch_monthly_kpis"]
-    with settings(spark, PLAIN):
-        want = {n: sorted(tuple(r) for r in getattr(jobs, n)(spark, folder).collect())
-                for n in names}
-    with settings(spark, SKEWED):
-        for n in names:
-            assert sorted(tuple(r) for r in getattr(jobs, n)(spark, folder).collect()) == want[n], n
-
-
-def test_salted_join_matches_plain_join_for_every_join_type(spark):
-    from bankmart.operators import salted_join
-
-    # Made-up keys: k1 is hot and given twice (kept once), NULL keys are hot too.
-    large = spark.createDataFrame(
-        [(f"r{i}", "k1" if i % 2 else ("k2" if i % 3 else None)) for i in range(60)]
-        + [("x", "k9")], "rid string, key string")
-    small = spark.createDataFrame([("k1", 1), ("k2", 2), ("k3", 3), (None, 4)],
-                                  "skey string, v int")
-    hot = [("k1", 4), ("k1", 4), (None, 3)]
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        plain = large.join(small, large["key"] == small["skey"], how)
-        salted = salted_join(large, small, "key", "skey", how, hot=hot)
-        assert salted.columns == plain.columns, how
-        assert sorted(map(tuple, salted.collect()), key=str) == \
-            sorted(map(tuple, plain.collect()), key=str), how
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_spread_join_equals_plain_join(spark, how):
+    large = spark.createDataFrame([(k, i) for i, k in enumerate(["k1"] * 20 + [None] * 5 + ["k2", "k3"])], "key string, n int")
+    small = spark.createDataFrame([("k1", 1), ("k2", 2), (None, 3)], "skey string, v int")
+    want = large.join(small, large["key"] == small["skey"], how)
+    assert sorted(map(str, spread_join(large, small, "key", "skey", how).collect())) == sorted(map(str, want.collect()))
