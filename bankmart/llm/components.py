@@ -27,7 +27,7 @@ def local_components(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarr
         label = new
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def spanning(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same connections as its input, with one link per node and batch."""
     for batch in batches:
         if batch.num_rows:
@@ -66,8 +66,8 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
         return moved.where(F.col("u") != F.col("v")).distinct()
 
     edges = (links.select("u", "v").where(F.col("u") != F.col("v"))
-             .mapInArrow(_stars, "u long, v long").distinct()
-             .mapInArrow(_stars, "u long, v long").checkpoint())
+             .mapInArrow(spanning, "u long, v long").distinct()
+             .mapInArrow(spanning, "u long, v long").checkpoint())
     state = None
     for _ in range(max_rounds):
         # u > v holds from here on. Done when no node is both a leaf and a center.
