@@ -102,13 +102,13 @@ def _held_before(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def _table(key, doc, place, count, checks=None) -> pa.RecordBatch:
-    """Rows to send on; ``checks`` holds 32 bits of each window's hash, or None for settled windows."""
+    """Rows to send on; ``checks`` holds each window's hash, or None for settled windows."""
     if checks is None:
         blobs = pa.nulls(len(key), pa.binary())
     else:
-        offsets = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * np.int32(4)
+        offsets = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * np.int32(8)
         blobs = pa.Array.from_buffers(pa.binary(), len(key), [
-            None, pa.py_buffer(offsets), pa.py_buffer(checks.astype(np.uint32))])
+            None, pa.py_buffer(offsets), pa.py_buffer(checks)])
     return pa.RecordBatch.from_arrays(
         [pa.array(key.view(np.int64)), pa.array(doc), pa.array(place), pa.array(count.astype(np.int32)), blobs],
         ["key", "doc", "place", "count", "checks"])
@@ -165,10 +165,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared |= (key == key[-1]) | (key == (key[0] if last_key is None else last_key))
         at = np.flatnonzero(shared & ~settled)
         checks = batch["checks"].take(pa.array(at))
-        checks = np.frombuffer(b"".join(checks.to_pylist()), np.uint32).astype(np.uint64)
+        window = np.frombuffer(b"".join(checks.to_pylist()), np.uint64)
         row = np.repeat(at, count[at])
         step = np.arange(len(row)) - np.repeat(np.cumsum(count[at]) - count[at], count[at])
-        window = mix(key[row].view(np.uint64) ^ mix(checks + np.uint64(1)))
         docs = doc[row]
         before = _held_before(np.concatenate([known, window]), np.concatenate([known_docs, docs]))[len(known):]
         found, where = row[before], (place[row] + step)[before]
