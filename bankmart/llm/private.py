@@ -3,8 +3,10 @@
 Rules find addresses and numbers whose format proves what they are. Broader
 patterns then propose spans that look similar; boosted trees judge those by
 their digit groups and surroundings, and a calibrated threshold picks the ones
-to add. The trees never see what the rules check (the ``@`` or ``+`` sign, the
-checksum), so they carry over to data written in another way.
+to add. The trees learn from spans that the rules prove or refute. Formats that
+the rules do not know teach them nothing, however common they are. The trees
+never see what the rules check (the ``@`` or ``+`` sign, the checksum), so they
+carry over to data written in another way.
 """
 
 import math
@@ -24,11 +26,15 @@ RULES = {
 KINDS = list(RULES)
 
 # Proposals: spelled-out or spaced addresses, and digit groups with separators.
+# A full stop right after a word and before a blank ends a sentence, not a part of an address.
 CANDIDATES = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\[at\]|\(at\)) ?[A-Za-z0-9-]{1,63}+"
-    r"(?: ?(?:\.|\[dot\]|\(dot\)) ?[A-Za-z0-9-]{1,63}+)+"
+    r"(?:(?:\.| \. ?| ?(?:\[dot\]|\(dot\)) ?)[A-Za-z0-9-]{1,63}+)+"
     r"|[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,30}+")
 
+DATE = (r"^(?:(?:19|20)[0-9]{2}([.-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([.-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})"
+        r"(?![0-9])")
+
 
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
@@ -90,12 +96,21 @@ def _neighbour(char: Column) -> Column:
             .when(F.rlike(char, F.lit("[\"'`=<>]")), 2).otherwise(3))
 
 
+def _has_letters(text: Column) -> Column:
+    return F.rlike(text, F.lit("[A-Za-z]"))
+
+
+def _of_number(text: Column, count: Column, most: int) -> Column:
+    """``count`` up to ``most``; 0 for an address, whose digits and dots do not tell what it is."""
+    return F.when(_has_letters(text), 0).otherwise(F.least(count, F.lit(most)))
+
+
 # Each feature is a small whole number, so all candidates fit in a bounded table of counts.
 FEATURES = {
-    "digits": lambda m: F.least(F.length(_digits(m["text"])), F.lit(20)),
-    "groups": lambda m: F.least(F.regexp_count(m["text"], F.lit("[0-9]+")), F.lit(6)),
-    "dots": lambda m: F.least(F.regexp_count(m["text"], F.lit(r"\.")), F.lit(4)),
-    "letters": lambda m: F.rlike(m["text"], F.lit("[A-Za-z]")).cast("int"),
+    "digits": lambda m: _of_number(m["text"], F.length(_digits(m["text"])), 20),
+    "groups": lambda m: _of_number(m["text"], F.regexp_count(m["text"], F.lit("[0-9]+")), 6),
+    "dots": lambda m: _of_number(m["text"], F.regexp_count(m["text"], F.lit(r"\.")), 4),
+    "letters": lambda m: _has_letters(m["text"]).cast("int"),
     "before": lambda m: _neighbour(m["before"]),
     "after": lambda m: _neighbour(m["after"]),
 }
@@ -107,11 +122,31 @@ def _is_proven(text: Column) -> Column:
         F.rlike(text, F.lit(f"^(?:{RULES[kind]})$")) & _valid(kind, text) for kind in KINDS])
 
 
+def _candidates(text: Column) -> Column:
+    """Proposed spans, without dates and digits inside a longer word, which are numbers of other kinds."""
+    return F.filter(matches(text, CANDIDATES), lambda m: ~(
+        F.rlike(m["text"], F.lit(DATE)) | F.rlike(m["text"], F.lit("^[0-9]+$"))
+        & F.rlike(F.concat(m["before"], m["after"]), F.lit("[A-Za-z]"))))
+
+
+def _is_refuted(text: Column) -> Column:
+    """Whether a candidate that no rule proves fails the number checks of every kind.
+
+    That is so for a digit count that neither phones nor unproven cards can have,
+    a failed checksum and an address part out of range. Without a ``+``, 10 to 15
+    digits may still be a phone number.
+    """
+    return ~_has_letters(text) & (
+        ~F.length(_digits(text)).between(10, 15)
+        | F.rlike(text, F.lit(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"))
+        | F.rlike(text, F.lit(r"^(?!00)[0-9](?:[\x20-]?[0-9]){13,}$")))
+
+
 def _candidate_type(match: Column) -> Column:
     text, digits = match["text"], F.length(_digits(match["text"]))
-    return (F.when(F.rlike(text, F.lit("[A-Za-z]")), 0)
+    return (F.when(_has_letters(text), 0)
             .when(F.rlike(text, F.lit(r"^[0-9]+(\.[0-9]+){3}$")), 1)
-            .when(digits >= 14, 2).otherwise(3))
+            .when(digits >= 16, 2).otherwise(3))
 
 
 def _leaf(rows: list, scores: dict, members: list) -> float:
@@ -160,16 +195,18 @@ def fit_candidate_trees(docs: DataFrame, trees: int = 12, depth: int = 3,
                         precision: float = 0.98) -> tuple[list, float]:
     """Boosted trees for candidate spans and the score from which to accept them.
 
-    All candidates of all texts are counted by their features, with the rules'
-    verdict as label; only that table, bounded by the feature values, reaches
-    the driver. Half the documents fit the trees. On the other half the
-    threshold is the lowest score above which at least ``precision`` of the
+    The candidates that the rules prove or refute are counted by their features,
+    with that verdict as label; only that table, bounded by the feature values,
+    reaches the driver. Half the documents fit the trees. On the other half the
+    threshold is the lowest score above which at least ``precision`` of these
     candidates are proven; it is infinite if there is none.
     """
     found = docs.select(F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"),
-                        F.explode(matches(F.col("text"), CANDIDATES)).alias("m"))
-    counts = (found.select("half", _is_proven(F.col("m.text")).cast("int").alias("proven"),
+                        F.explode(_candidates(F.col("text"))).alias("m"))
+    verdict = F.when(_is_proven(F.col("m.text")), 1).when(_is_refuted(F.col("m.text")), 0)
+    counts = (found.select("half", verdict.alias("proven"),
                            *[make(F.col("m")).alias(name) for name, make in FEATURES.items()])
+              .where(F.col("proven").isNotNull())
               .groupBy("half", *FEATURES).agg(F.sum("proven").alias("proven"), F.count("*").alias("n"))
               .collect())
     halves = [[(row.asDict(), row["proven"], row["n"]) for row in counts if row["half"] == half]
@@ -195,7 +232,8 @@ def find_private_data(docs: DataFrame, model: tuple[list, float] = None) -> Data
     """Add ``rule_spans`` and ``spans`` (with the trees' additions) for each text.
 
     Spans are ``start, kind_order, end, kind`` in code points, end exclusive,
-    sorted. An added span never overlaps a rule's span. Kinds are email, ip, card
+    sorted. An added span never overlaps a rule's span, nor is it a number that
+    fails the rules' checks. Kinds are email, ip, card
     and phone. A NULL text is empty and has no spans. Without ``model`` the trees
     are fitted on ``docs`` itself.
     """
@@ -207,16 +245,16 @@ def find_private_data(docs: DataFrame, model: tuple[list, float] = None) -> Data
 
     def judged(match: Column) -> Column:
         return F.struct(match["start"].alias("start"), match["end"].alias("end"),
-                        _candidate_type(match).alias("kind_order"),
+                        _candidate_type(match).alias("kind_order"), _is_refuted(match["text"]).alias("refuted"),
                         *[make(match).alias(name) for name, make in FEATURES.items()])
 
     def added(match: Column) -> Column:
         score = reduce(Column.__add__, [_expression(tree, match) for tree in trees])
         free = ~F.exists("rule_spans", lambda s: (s["start"] < match["end"]) & (match["start"] < s["end"]))
-        return (score >= threshold - 1e-9) & free
+        return ~match["refuted"] & (score >= threshold - 1e-9) & free
 
     extra = F.transform(
-        F.filter(F.transform(matches(text, CANDIDATES), judged), added),
+        F.filter(F.transform(_candidates(text), judged), added),
         lambda m: F.struct(m["start"].alias("start"), m["kind_order"].alias("kind_order"), m["end"].alias("end"),
                            F.element_at(F.array(*map(F.lit, KINDS)), m["kind_order"] + 1).alias("kind")))
     return rows.withColumn("spans", F.array_sort(F.concat("rule_spans", extra)))
