@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.llm.components import connected_components, local_components
+from bankmart.operators.spread import spread_join
 from bankmart.session import checkpoint_root
 
 # Leading components compared before the first bound, and in each later step.
@@ -130,7 +131,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 10
     key = [F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(1), "v").alias("h2")]
     rows = rows.select("*", *key)
     distinct = (rows.where(F.col("v").isNotNull()).groupBy("h1", "h2")
-                .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v")).checkpoint())
+                .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v"))
+                .withColumn("node", F.monotonically_increasing_id()).checkpoint())    # ids can repeat, nodes cannot
     count, width = distinct.agg(F.count("*"), F.max(F.size("v"))).first()
     width = max(width or 0, STEP)
 
@@ -152,11 +154,11 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 10
             if batch.num_rows:
                 turned = units(batch["v"]) @ space.axes
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(space.leaves(turned).astype(np.int32)), batch["id"], batch["copies"],
-                     pa.array(list(turned), pa.list_(pa.float64()))], ["leaf", "id", "copies", "v"])
+                    [pa.array(space.leaves(turned).astype(np.int32)), batch["node"], batch["copies"],
+                     pa.array(list(turned), pa.list_(pa.float64()))], ["leaf", "node", "copies", "v"])
 
-    turned = distinct.select("id", "copies", "v").mapInArrow(
-        turn, "leaf int, id long, copies long, v array<double>").checkpoint()
+    turned = distinct.select("node", "copies", "v").mapInArrow(
+        turn, "leaf int, node long, copies long, v array<double>").checkpoint()
     sizes = turned.groupBy("leaf").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).withColumnRenamed("leaf", "l")
 
     def pack(group: pa.Table) -> pa.Table:
@@ -165,48 +167,52 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 10
                    if leaf >= group["leaf"][0].as_py()]
         return pa.table({
             "leaf": group["leaf"][:1], "part": group["part"][:1], "targets": pa.array([targets], pa.list_(pa.int32())),
-            "ids": pa.array([group["id"].to_numpy().tobytes()]), "copies": pa.array([group["copies"].to_numpy().tobytes()]),
+            "nodes": pa.array([group["node"].to_numpy().tobytes()]), "copies": pa.array([group["copies"].to_numpy().tobytes()]),
             "matrix": pa.array([matrix.tobytes()])})
 
     tiles = (turned.join(sizes, F.col("leaf") == F.col("l"))
-             .select("leaf", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"), "id", "copies", "v")
+             .select("leaf", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"), "node", "copies", "v")
              .groupBy("leaf", "part")
-             .applyInArrow(pack, "leaf int, part long, targets array<int>, ids binary, copies binary, matrix binary")
+             .applyInArrow(pack, "leaf int, part long, targets array<int>, nodes binary, copies binary, matrix binary")
              .checkpoint())
-    other = tiles.select(*[F.col(name).alias(f"{name}_b") for name in ("leaf", "part", "ids", "copies", "matrix")])
+    other = tiles.select(*[F.col(name).alias(f"{name}_b") for name in ("leaf", "part", "nodes", "copies", "matrix")])
     meetings = (tiles.withColumn("target", F.explode("targets")).drop("targets")
                 .join(other, F.col("target") == F.col("leaf_b"))
                 .where((F.col("leaf") < F.col("leaf_b")) | (F.col("part") <= F.col("part_b")))
-                .select("ids", "copies", "matrix", "ids_b", "copies_b", "matrix_b"))
+                .select(((F.col("leaf") == F.col("leaf_b")) & (F.col("part") == F.col("part_b"))).alias("own"),
+                        "nodes", "copies", "matrix", "nodes_b", "copies_b", "matrix_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                part = {name: batch[name][i].as_buffer() for name in batch.schema.names}
-                ids, ids_b, copies, copies_b = (
-                    np.frombuffer(part[name], np.int64) for name in ("ids", "ids_b", "copies", "copies_b"))
+                part = {name: batch[name][i].as_buffer() for name in batch.schema.names[1:]}
+                nodes_a, nodes_b, copies, copies_b = (
+                    np.frombuffer(part[name], np.int64) for name in ("nodes", "nodes_b", "copies", "copies_b"))
                 a, b = (np.frombuffer(part[name]).reshape(-1, width) for name in ("matrix", "matrix_b"))
                 left, right = linked_pairs(a, b, threshold)
-                own = ids[0] == ids_b[0]
-                if own:                              # a tile with itself: each pair once
+                if batch["own"][i].as_py():          # a tile with itself: each pair once
                     left, right = left[left < right], right[left < right]
                 if not len(left):
                     continue
-                nodes, roots = local_components(ids[left], ids_b[right])
+                nodes, roots = local_components(nodes_a[left], nodes_b[right])
                 links = np.zeros(len(nodes), np.int64)
-                np.add.at(links, np.searchsorted(nodes, ids[left]), copies_b[right])
-                np.add.at(links, np.searchsorted(nodes, ids_b[right]), copies[left])
+                np.add.at(links, np.searchsorted(nodes, nodes_a[left]), copies_b[right])
+                np.add.at(links, np.searchsorted(nodes, nodes_b[right]), copies[left])
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, (nodes, roots, links))), ["u", "v", "links"])
 
     found = meetings.mapInArrow(compare, "u long, v long, links long").checkpoint()
     links = found.groupBy("u").agg(F.sum("links").alias("links"))
-    components = connected_components(found)
-    classes = (distinct.select("h1", "h2", "id", "copies")
-               .join(links, F.col("id") == F.col("u"), "left")
-               .join(components, F.col("id") == F.col("node"), "left")
+    components = connected_components(found).withColumnRenamed("node", "member")
+    grouped = (distinct.select("h1", "h2", "id", "copies", "node")
+               .join(links, F.col("node") == F.col("u"), "left")
+               .join(components, F.col("node") == F.col("member"), "left")
+               .withColumn("root", F.coalesce("component", "node")))
+    smallest = (grouped.where(F.col("links").isNotNull()).groupBy(F.col("root").alias("top"))
+                .agg(F.min("id").alias("component_id")))
+    classes = (spread_join(grouped, smallest, "root", "top", "left")
                .select(F.col("h1").alias("k1"), F.col("h2").alias("k2"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                       F.coalesce("component", "id").alias("component_id")))
+                       F.coalesce("component_id", "id").alias("component_id")))
     same = (F.col("h1") == F.col("k1")) & (F.col("h2") == F.col("k2")) & F.col("v").isNotNull()
     component = F.coalesce("component_id", "id")
     return rows.join(classes, same, "left").select(
