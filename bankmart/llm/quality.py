@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.llm.words import hashed_words, text_buffers
@@ -110,14 +110,15 @@ def _logit(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
 
 
-def _strength(sites: DataFrame, total: str, parent: str) -> Column:
-    """How many documents a parent's rate counts for, from how much the sites' rates vary."""
-    everywhere = Window.partitionBy()
+def _with_strength(sites: DataFrame, total: str, parent: str) -> DataFrame:
+    """Add how many documents a parent's rate counts for, from how much the sites' rates vary."""
     rate, chance = F.col(total) / F.col("n"), F.col(parent)
-    spread = F.sum(F.col("n") * (rate - chance) ** 2).over(everywhere) / F.sum("n").over(everywhere)
-    noise = F.avg(chance * (1 - chance)).over(everywhere) * F.count("*").over(everywhere) / F.sum("n").over(everywhere)
-    between = F.greatest(spread - noise, F.lit(1e-4))
-    return F.least(F.greatest(F.avg(chance * (1 - chance)).over(everywhere) / between - 1, F.lit(1.0)), F.lit(1e4))
+    overall = sites.agg(
+        (F.sum(F.col("n") * (rate - chance) ** 2) / F.sum("n")).alias("spread"),
+        F.avg(chance * (1 - chance)).alias("variance"), (F.count("*") / F.sum("n")).alias("share"))
+    between = F.greatest(F.col("spread") - F.col("variance") * F.col("share"), F.lit(1e-4))
+    strength = F.least(F.greatest(F.col("variance") / between - 1, F.lit(1.0)), F.lit(1e4))
+    return sites.crossJoin(F.broadcast(overall.select(strength.alias("strength"))))
 
 
 def site_rates(scored: DataFrame, target: str, levels: list[str]) -> DataFrame:
@@ -130,14 +131,13 @@ def site_rates(scored: DataFrame, target: str, levels: list[str]) -> DataFrame:
     """
     paths = scored.groupBy(*levels).agg(F.sum(target).alias("total_path"), F.count("*").alias("n_path"))
     sites = paths.groupBy(levels[0]).agg(F.sum("total_path").alias("total"), F.sum("n_path").alias("n"))
-    everywhere = Window.partitionBy()
-    sites = sites.withColumn("base", F.sum("total").over(everywhere) / F.sum("n").over(everywhere))
-    sites = sites.withColumn("strength", _strength(sites, "total", "base"))
+    base = sites.agg((F.sum("total") / F.sum("n")).alias("base"))
+    sites = _with_strength(sites.crossJoin(F.broadcast(base)), "total", "base")
     hosts = sites.select(F.col(levels[0]).alias("host"), "base", (
         (F.col("total") + F.col("strength") * F.col("base")) / (F.col("n") + F.col("strength"))).alias("host_rate"))
     paths = (paths.join(hosts, F.col(levels[0]).eqNullSafe(F.col("host")))
              .withColumnsRenamed({"total_path": "total", "n_path": "n"}))
-    return paths.withColumn("strength", _strength(paths, "total", "host_rate")).select(
+    return _with_strength(paths, "total", "host_rate").select(
         *[F.col(level).alias(f"site_{i}") for i, level in enumerate(levels)],
         "total", "n", "strength", "host_rate", "base")
 
