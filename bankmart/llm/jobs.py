@@ -14,8 +14,10 @@ from bankmart.llm.chat import format_chats, loss_text, read_chat
 from bankmart.llm.language import fit_language_model, identify_language
 from bankmart.llm.lines import dedup_lines
 from bankmart.llm.mixing import mix_sources
+from bankmart.llm.prefixes import prefix_trie
 from bankmart.llm.private import KINDS, find_private_data
 from bankmart.llm.quality import judge_quality
+from bankmart.llm.repair import repair_conversations
 from bankmart.llm.repeats import remove_repeats
 from bankmart.llm.similar import link_similar
 from bankmart.llm.vectors import link_vectors
@@ -75,6 +77,22 @@ def chat_texts(conversations: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"))
 
 
+def repaired_chats(conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, its cheapest repair and a digest of the repaired turns."""
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair_conversations(conversations).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", F.col("edits").alias("audit"),
+        digest(F.array_join(lines, "\n")).alias("repaired_sha256"))
+
+
+def prefix_nodes(turns: DataFrame, conversations: DataFrame = None) -> DataFrame:
+    """Nodes of the prefix trie of conversations, with a digest of the ids that end at each."""
+    return prefix_trie(turns, conversations).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        digest(F.array_join(F.col("ends").cast("array<string>"), ",")).alias("ends_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in passages of benchmark items, and those items."""
     found = find_benchmark_passages(read_table(spark, folder, "documents").select("doc_id", "text"),
