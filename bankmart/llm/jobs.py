@@ -20,6 +20,7 @@ from bankmart.llm.quality import judge_quality
 from bankmart.llm.repair import repair_conversations
 from bankmart.llm.repeats import remove_repeats
 from bankmart.llm.similar import link_similar
+from bankmart.llm.sites import host_links, judge_pages
 from bankmart.llm.vectors import link_vectors
 
 
@@ -93,6 +94,18 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame = None) -> DataFrame
         digest(F.array_join(F.col("ends").cast("array<string>"), ",")).alias("ends_sha256"))
 
 
+# Hosts and paths that are known to be good or bad.
+SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
+              ("com/de/", "block")]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each crawled page, by ``SITE_RULES`` and by the trust that its host receives."""
+    pages = read_table(spark, folder, "pages")
+    rules = spark.createDataFrame(SITE_RULES, "rule string, verdict string")
+    return judge_pages(pages.select("page_id", "url"), host_links(pages), rules)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in passages of benchmark items, and those items."""
     found = find_benchmark_passages(read_table(spark, folder, "documents").select("doc_id", "text"),
