@@ -25,6 +25,7 @@ from bankmart.functions.parse import (
     parse_int,
     parse_money,
     try_parse_date,
+    try_parse_hour,
 )
 from bankmart.functions.text import is_blank, strip_text
 
@@ -34,4 +35,5 @@ __all__ = [
     "iso_weekday", "month_key", "month_name", "parse_date", "parse_decimal",
     "parse_double", "parse_int", "parse_money", "quarter_label", "ratio",
     "revenue_amount", "strip_text", "sum_money", "tenure_band", "try_parse_date",
+    "try_parse_hour",
 ]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^-?[0-9]+\z"
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+TIME_TEXT = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 
 # Wide enough that any realistic money text converts without loss before rounding.
 _WIDE_DECIMAL = "decimal(38,18)"
@@ -39,6 +40,11 @@ def try_parse_date(col: Column) -> Column:
     return F.when(col.rlike(DATE_TEXT), col.try_cast("date"))
 
 
+def try_parse_hour(col: Column) -> Column:
+    """The hour of an hour-and-minute text such as '9:05' or '09:05', or NULL when it is no time of day."""
+    return F.when(col.rlike(TIME_TEXT), F.substring_index(col, ":", 1).try_cast("int"))
+
+
 def is_date_text(col: Column) -> Column:
     return try_parse_date(col).isNotNull()
 

@@ -1,8 +1,8 @@
 """Runnable jobs: each opens the raw delivery in a folder and returns one result.
 
-Every function takes a SparkSession and the folder holding the four raw
-Parquet tables (``customers``, ``accounts``, ``bank_transactions``,
-``branch_targets``) and returns a lazy DataFrame; nothing runs until the
+Every function takes a SparkSession and the folder holding the raw Parquet
+tables (``customers``, ``accounts``, ``bank_transactions``, ``branch_targets``
+and, for a few reports, ``transaction_times`` and ``account_closures``) and returns a lazy DataFrame; nothing runs until the
 caller acts on it, except for jobs that write tables, which say so.
 """
 
@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.plans import (
     accounts,
+    closures,
+    cube,
     customers,
+    deliveries,
+    load,
     pipeline,
     quality,
     reports,
@@ -256,6 +260,23 @@ def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return customers.segment_revenue(s.core, s.dim_customer)
 
 
+def customer_revenue_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_revenue_deciles(Star(spark, folder).core)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_history(load_raw(spark, folder).customers)
+
+
+def dashboard_kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return cube.dashboard_kpi_cube(s.core, s.raw.customers)
+
+
+def revenue_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_growth_drivers(Star(spark, folder).core)
+
+
 # Accounts ---------------------------------------------------------------------
 
 def balance_band_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,6 +306,31 @@ def account_owner_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.account_owner_mismatch(s.raw.bank_transactions, s.raw.accounts)
 
 
+def product_cross_holding(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.product_cross_holding(load_raw(spark, folder).accounts)
+
+
+def account_churn_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return closures.account_churn_monthly(raw.accounts, raw.account_closures)
+
+
+def tenure_at_close(spark: SparkSession, folder: str) -> DataFrame:
+    return closures.tenure_at_close(load_raw(spark, folder).account_closures)
+
+
+# Load by hour -----------------------------------------------------------------
+
+def hourly_channel_load(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return load.hourly_channel_load(raw.bank_transactions, raw.transaction_times)
+
+
+def branch_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return load.branch_hourly_load(raw.bank_transactions, raw.transaction_times)
+
+
 # Data quality -----------------------------------------------------------------
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,6 +360,14 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.late_delivery_report(load_raw(spark, folder).bank_transactions)
+
+
+def redelivered_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.redelivered_revenue_monthly(load_raw(spark, folder).bank_transactions)
+
+
 # Targets ----------------------------------------------------------------------
 
 def branch_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from bankmart.operators.latest import latest_per_key
 from bankmart.operators.lookup import lookup
+from bankmart.operators.positions import highest_before, number_rows
 from bankmart.operators.spread import spread_join
 from bankmart.operators.windows import (
     calendar_lag,
@@ -11,6 +12,6 @@ from bankmart.operators.windows import (
 )
 
 __all__ = [
-    "calendar_lag", "latest_per_key", "lookup", "previous_value", "share_within", "spread_join",
-    "top_k_per_group",
+    "calendar_lag", "highest_before", "latest_per_key", "lookup", "number_rows", "previous_value",
+    "share_within", "spread_join", "top_k_per_group",
 ]

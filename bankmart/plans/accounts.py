@@ -111,3 +111,18 @@ def segment_balance_summary(accounts: DataFrame, customers: DataFrame) -> DataFr
                                F.sum("total_balance").cast("decimal(22,2)").alias("total_balance")))
     return totals.withColumn("avg_balance",
                              ratio(F.col("total_balance"), F.col("accounts"), 2))
+
+
+def product_cross_holding(accounts: DataFrame) -> DataFrame:
+    """How many customers hold both of two products, for every pair that someone holds.
+
+    Counts come from each owner's set of products, which is short however many accounts it comes from,
+    so accounts are never joined with one another.
+    """
+    held = (current_accounts(accounts).where(F.col("customer_id").isNotNull() & F.col("product").isNotNull())
+            .groupBy("customer_id").agg(F.sort_array(F.collect_set("product")).alias("products")))
+    pairs = F.flatten(F.transform("products", lambda a, i: F.transform(
+        F.slice("products", i + 2, F.size("products")),
+        lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
+    return (held.select(F.explode(pairs).alias("pair")).groupBy("pair.product_a", "pair.product_b")
+            .agg(F.count(F.lit(1)).alias("customers")))

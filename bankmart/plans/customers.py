@@ -19,9 +19,10 @@ from bankmart.functions import (
     strip_text,
     sum_money,
 )
-from bankmart.operators import lookup, share_within, top_k_per_group
+from bankmart.operators import lookup, number_rows, share_within, top_k_per_group
 from bankmart.plans.reports import facts_per_customer
 from bankmart.plans.star import current_customers
+from bankmart.sources.raw import stored_order
 
 
 def _month_ordinal(month: str) -> "F.Column":
@@ -205,3 +206,44 @@ def channel_shift_by_age_group(fact: DataFrame, customers: DataFrame) -> DataFra
                        .agg(F.sum("_n").alias("transactions")))
     return grouped.withColumn("share_pct",
                               share_within(F.col("transactions"), ["quarter", "age_group"]))
+
+
+def customer_revenue_deciles(fact: DataFrame, groups: int = 10, revenue_types=REVENUE_TYPES) -> DataFrame:
+    """Customers in ``groups`` equal groups by revenue, 1 the highest, with each group's share.
+
+    Every customer of the fact takes part, those without revenue included. Equal
+    revenue is ordered by id. If the groups cannot be equal, the first ones hold
+    one customer more.
+    """
+    per_customer = (fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                    .agg(sum_money(revenue_amount(F.col("type"), F.col("amount"), revenue_types)).alias("revenue")))
+    placed = number_rows(per_customer, F.desc("revenue"), F.asc("customer_id"))
+    total = placed.agg(F.count(F.lit(1)).alias("n"))
+    size, larger = F.floor(F.col("n") / groups), F.col("n") % groups
+    # The first ``larger`` groups hold size + 1 customers each, the rest size.
+    edge = larger * (size + 1)
+    decile = F.when(F.col("position") <= edge, F.ceil(F.col("position") / (size + 1))).otherwise(
+        larger + F.ceil((F.col("position") - edge) / F.greatest(size, F.lit(1))))
+    grouped = (placed.join(F.broadcast(total)).groupBy(decile.cast("int").alias("decile"))
+               .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+                    F.min("revenue").alias("min_revenue"), F.max("revenue").alias("max_revenue")))
+    return grouped.withColumn("revenue_share_pct", share_within(F.col("revenue"))).orderBy("decile")
+
+
+def customer_history(customers: DataFrame) -> DataFrame:
+    """Every version of a customer's segment, region and branch, in the order in which they were stored.
+
+    A version is a run of records that agree in all three, so an exact copy adds none and a return to
+    earlier values is a new version. ``records`` counts the rows it covers.
+    """
+    values = ["segment", "region", "branch"]
+    rows = customers.select("customer_id", strip_text(F.col("segment")).alias("segment"), "region", "branch",
+                            stored_order(customers).alias("at"))
+    order = Window.partitionBy("customer_id").orderBy("at")
+    now, before = F.struct(*values), F.lag(F.struct(*values)).over(order)
+    begins = before.isNull() | ~now.eqNullSafe(before)
+    rows = rows.withColumn("begins", begins.cast("int"))
+    versions = (rows.withColumn("version", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+                .groupBy("customer_id", "version", *values).agg(F.count(F.lit(1)).alias("records")))
+    latest = F.max("version").over(Window.partitionBy("customer_id"))
+    return versions.select("customer_id", "version", *values, "records", (F.col("version") == latest).alias("is_current"))

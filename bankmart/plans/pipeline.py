@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bankmart.constants import FAILED_STATUS
 from bankmart.plans import reports, star
-from bankmart.schemas import RAW_COLUMNS, STAR_SCHEMAS, STAR_TABLES
+from bankmart.schemas import RAW_TABLES, STAR_SCHEMAS, STAR_TABLES
 from bankmart.sources.csv import read_csv_table, write_csv_table
 from bankmart.sources.raw import RawTables, raw_columns
 
@@ -82,7 +82,7 @@ def star_schema_full_refresh(spark: SparkSession, raw: RawTables, out_folder: st
         F.count_if(F.col("status").eqNullSafe(failed_status)).alias("skipped"),
     ).selectExpr("stack(2, 'extract', 'bank_transactions', extracted, "
                  "'skipped', 'bank_transactions', skipped) as (stage, table_name, row_count)")
-    others = [name for name in RAW_COLUMNS if name != "bank_transactions"]
+    others = [name for name in RAW_TABLES if name != "bank_transactions"]
     extract = _count_rows(spark, "extract",
                           [(name, raw_columns(raw.table(name), name)) for name in others])
     load = _count_rows(spark, "load", [(name, written[name]) for name in STAR_TABLES])

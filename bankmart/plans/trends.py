@@ -236,3 +236,39 @@ def branch_revenue_rank_monthly(fact: DataFrame, revenue_types=REVENUE_TYPES) ->
         "month", "region", "branch", "revenue", "transactions",
         F.rank().over(ranking).alias("revenue_rank"),
         share_within(F.col("revenue"), region_month).alias("region_share_pct"))
+
+
+def revenue_growth_drivers(fact: DataFrame, revenue_types=REVENUE_TYPES) -> DataFrame:
+    """Why revenue changed from one month present to the next: customers gained, lost, paying more or less.
+
+    A customer's revenue of a month counts once for that month and once, as the earlier value, for the next
+    one. Both meet by aggregation, without joining customers. Facts without a customer count as one.
+    """
+    keys = fact.groupBy(_month().alias("month"), "customer_id", is_revenue(F.col("type"), revenue_types).alias("earns"))
+    per_customer = keys.agg(sum_money(F.col("amount")).alias("revenue")).withColumn(
+        "revenue", F.when(F.col("earns"), F.coalesce("revenue", F.lit(0))))
+    months = per_customer.groupBy("month").agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("total_revenue"))
+    # One row per month.
+    order = Window.orderBy("month")
+    months = months.select("month", "total_revenue", F.lag("total_revenue").over(order).alias("prev_month_revenue"),
+                           F.lead("month").over(order).alias("next_month"))
+    following = months.select(F.col("month").alias("this_month"), "next_month")
+    none = F.lit(None).cast("decimal(22,2)")
+    sides = F.array(F.struct(F.col("month").alias("month"), F.col("revenue").alias("now"), none.alias("before")),
+                    F.struct(F.col("next_month").alias("month"), none.alias("now"), F.col("revenue").alias("before")))
+    changes = (per_customer.where("earns").join(F.broadcast(following), F.col("month") == F.col("this_month"))
+               .select("customer_id", F.explode(sides).alias("side")).where("side.month IS NOT NULL")
+               .groupBy("side.month", "customer_id")
+               .agg(F.sum("side.now").alias("now"), F.sum("side.before").alias("before")))
+    now, before = F.col("now"), F.col("before")
+    drivers = {
+        "from_gained": F.when(before.isNull(), now),
+        "from_lost": F.when(now.isNull(), -before),
+        "from_increases": F.when(now > before, now - before),
+        "from_decreases": F.when(now < before, now - before),
+    }
+    sums = changes.groupBy(F.col("month").alias("changed_month")).agg(*[F.sum(value).alias(name) for name, value in drivers.items()])
+    joined = months.join(sums, F.col("month") == F.col("changed_month"), "left")
+    first = F.col("prev_month_revenue").isNull()
+    return joined.select("month", "total_revenue", "prev_month_revenue", *[
+        F.when(~first, F.coalesce(name, F.lit(0))).cast("decimal(22,2)").alias(name) for name in drivers]).orderBy("month")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import types as T
 
+# The tables of a full refresh.
 RAW_TABLES = ("customers", "accounts", "bank_transactions", "branch_targets")
 
 # Raw tables arrive as text; these are their columns in delivery order.
@@ -21,6 +22,10 @@ RAW_COLUMNS = {
         "month", "branch", "region", "revenue_target", "new_accounts_target",
         "loan_disbursement_target",
     ),
+    "transaction_times": ("transaction_id", "time", "branch"),
+    "account_closures": (
+        "account_id", "customer_id", "product", "open_date", "close_date", "reason",
+    ),
 }
 
 MONEY = T.DecimalType(18, 2)

@@ -1,4 +1,4 @@
-"""Read the four raw tables, binding columns by name.
+"""Read the raw tables, binding columns by name.
 
 A table's stored row order decides the newest record of a repeated id. For
 Parquet it is (file path, row index in the file), read from the scan's hidden
@@ -62,10 +62,10 @@ def raw_columns(df: DataFrame, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The four raw tables of one delivery, each opened on first use.
+    """The raw tables of one delivery, each opened on first use.
 
     Opening a Parquet table reads its footer in a small Spark job, so a query
-    that needs only the transactions does not pay for the other three.
+    that needs only the transactions does not pay for the others.
     """
 
     def __init__(self, opener):
@@ -95,9 +95,17 @@ class RawTables:
     def branch_targets(self) -> DataFrame:
         return self.table("branch_targets")
 
+    @property
+    def transaction_times(self) -> DataFrame:
+        return self.table("transaction_times")
+
+    @property
+    def account_closures(self) -> DataFrame:
+        return self.table("account_closures")
+
 
 def load_raw(spark: SparkSession, folder: str) -> RawTables:
-    """Lazily open the four raw Parquet tables in ``folder``."""
+    """Lazily open the raw Parquet tables in ``folder``."""
     return RawTables(lambda name: read_raw_table(spark, table_path(folder, name), name))
 
 

@@ -7,13 +7,15 @@ from decimal import Decimal
 import duckdb
 
 from bankmart.plans import sql as reference_sql
-from bankmart.schemas import RAW_TABLES
+from bankmart.schemas import RAW_COLUMNS
 
 
 def duck_connection(folder: str):
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in RAW_COLUMNS:
         path = os.path.join(folder, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
