@@ -16,6 +16,9 @@ from bankmart.functions.calendar import (
     quarter_label,
 )
 from bankmart.functions.parse import (
+    fits_integer,
+    fits_money,
+    fits_number,
     is_date_text,
     is_integer_text,
     is_number_text,
@@ -30,7 +33,7 @@ from bankmart.functions.parse import (
 from bankmart.functions.text import is_blank, strip_text
 
 __all__ = [
-    "age_group", "balance_band", "day_name", "is_blank", "is_date_text",
+    "age_group", "balance_band", "day_name", "fits_integer", "fits_money", "fits_number", "is_blank", "is_date_text",
     "is_integer_text", "is_number_text", "is_revenue", "is_weekend", "iso_week",
     "iso_weekday", "month_key", "month_name", "parse_date", "parse_decimal",
     "parse_double", "parse_int", "parse_money", "quarter_label", "ratio",

@@ -49,6 +49,21 @@ def is_date_text(col: Column) -> Column:
     return try_parse_date(col).isNotNull()
 
 
+def fits_integer(col: Column) -> Column:
+    """Whether the text is an integer that ``parse_int`` can hold; False for NULL."""
+    return is_integer_text(col) & col.try_cast("int").isNotNull()
+
+
+def fits_number(col: Column) -> Column:
+    """Whether ``parse_double`` reads the text; False for NULL."""
+    return is_number_text(col) & col.try_cast("double").isNotNull()
+
+
+def fits_money(col: Column) -> Column:
+    """Whether the text is an amount that ``parse_money`` can hold; False for NULL."""
+    return is_number_text(col) & F.round(col.try_cast(_WIDE_DECIMAL), 2).try_cast("decimal(18,2)").isNotNull()
+
+
 def _or_fail(parsed: Column, raw: Column, what: str) -> Column:
     """``parsed``, or a job failure naming the raw value when it is NULL.
 

@@ -17,6 +17,7 @@ from bankmart.plans import (
     load,
     pipeline,
     quality,
+    quarantine,
     reports,
     star,
     targets,
@@ -24,7 +25,7 @@ from bankmart.plans import (
 )
 from bankmart.schemas import RAW_COLUMNS
 from bankmart.session import work_folder
-from bankmart.sources import load_raw, read_csv_table
+from bankmart.sources import load_raw, load_raw_csv, read_csv_table
 
 
 class Star:
@@ -414,6 +415,18 @@ def star_schema_full_refresh(spark: SparkSession, folder: str, out_folder: str =
     return pipeline.star_schema_full_refresh(spark, load_raw(spark, folder), out)
 
 
+def star_refresh_with_quarantine(spark: SparkSession, folder: str, out_folder: str = None) -> DataFrame:
+    """Write the star tables and set unreadable rows aside (default: the work folder's ``checked-star``)."""
+    out = out_folder or work_folder(spark, "checked-star")
+    return quarantine.star_refresh_with_quarantine(spark, load_raw(spark, folder), out)
+
+
+def csv_star_refresh(spark: SparkSession, csv_folder: str, out_folder: str = None) -> DataFrame:
+    """Write the star tables from a delivery of CSV folders, one per raw table; return the audit."""
+    out = out_folder or work_folder(spark, "star-from-csv")
+    return pipeline.star_schema_full_refresh(spark, load_raw_csv(spark, csv_folder), out)
+
+
 def register_star_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the star tables and branch targets as SQL views; return their row counts."""
     return pipeline.register_star_views(spark, load_raw(spark, folder))

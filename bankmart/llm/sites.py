@@ -22,6 +22,9 @@ _LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[
 
 _FOLD = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
+# Links between hosts that one task passes scores along.
+LINKS_PER_TASK = 1_000_000
+
 
 def host_of(url: Column) -> Column:
     """What lies between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
@@ -93,11 +96,14 @@ def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, pre
     total = ways.groupBy(F.col("giver").alias("node")).agg(F.sum("weight").alias("total"))
     shares = spread_join(ways, total, "giver", "node", "inner").select(
         "giver", "taker", (damping * F.col("weight") / F.col("total")).alias("share")).checkpoint()
-    scores = seeds = seeds.select("node", "score").checkpoint()
+    # Hosts are far fewer than pages, so rounds take fewer tasks than shuffles of the crawl.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, shares.count() // LINKS_PER_TASK)
+    shares = shares.coalesce(tasks)
+    scores = seeds = seeds.select("node", "score").coalesce(tasks).checkpoint()
     for number in range(1, math.ceil(math.log(precision, damping))):
         passed = spread_join(shares, scores, "giver", "node", "inner")
-        passed = passed.select(F.col("taker").alias("node"), F.col("score") * F.col("share"))
-        scores = passed.union(seeds).toDF("node", "score").groupBy("node").agg(F.sum("score").alias("score"))
+        passed = passed.select(F.col("taker").alias("node"), F.col("score") * F.col("share")).coalesce(tasks)
+        scores = passed.union(seeds).toDF("node", "score").groupBy("node").agg(F.sum("score").alias("score")).coalesce(tasks)
         if number % 4 == 0:
             scores = scores.checkpoint()
     return scores
