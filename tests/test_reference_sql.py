@@ -28,7 +28,8 @@ ODD_SAFE = [
     "account_status_summary", "balance_band_summary", "product_holdings",
     "interest_rate_by_product", "account_owner_mismatch", "duplicate_transaction_ids",
     "load_audit_by_month", "raw_value_check", "column_null_profile", "new_accounts_vs_target",
-    "segment_balance_summary", "branch_new_customers_monthly",
+    "segment_balance_summary", "branch_new_customers_monthly", "customer_history", "product_cross_holding",
+    "account_churn_monthly", "tenure_at_close", "hourly_channel_load", "branch_hourly_load", "late_delivery_report",
 ]
 
 
