@@ -14,6 +14,9 @@ from bankmart.llm.words import blocks, text_buffers, unpacked
 UNKNOWN = "und"
 FEATURES = 1 << 14
 
+# Stands for the last two bytes of a text, where no run of three starts. It says nothing about the language.
+_END = FEATURES
+
 # ASCII characters that are not letters all count as a blank.
 _BYTES = np.array([b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint32)
 
@@ -27,7 +30,10 @@ def _grams(texts: pa.Array):
         if len(part) > 2:
             code = part[:-2] << 16 | part[1:-1] << 8 | part[2:]
             grams[:-2] = (code * np.uint32(2654435761)) >> np.uint32(18)
-        yield row, grams, offsets[row:end + 1] - offsets[row]
+        bounds = offsets[row:end + 1] - offsets[row]
+        for back in (1, 2):
+            grams[np.maximum(bounds[1:][bounds[1:] >= back] - back, 0)] = _END
+        yield row, grams, bounds
 
 
 def codewords(classes: int, seed: int = 7) -> np.ndarray:
@@ -106,9 +112,10 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     languages = sorted(set(counts["lang"].to_pylist()))
     if not languages:
         return None
-    table = np.full((len(languages), FEATURES), 0.5)
+    table = np.full((len(languages), FEATURES + 1), 0.5)
     place = {language: i for i, language in enumerate(languages)}
     table[[place[x] for x in counts["lang"].to_pylist()], counts["gram"].to_numpy()] += counts["n"].to_numpy()
+    table[:, _END] = 0
     table /= table.sum(axis=1, keepdims=True)
     code = codewords(len(languages))
     sides = [((code == side).T @ table) / np.maximum((code == side).sum(axis=0), 1)[:, None] for side in (1, -1)]

@@ -29,7 +29,7 @@ KINDS = list(RULES)
 # A full stop right after a word and before a blank ends a sentence, not a part of an address.
 CANDIDATES = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\[at\]|\(at\)) ?[A-Za-z0-9-]{1,63}+"
-    r"(?:(?:\.| \. ?| ?(?:\[dot\]|\(dot\)) ?)[A-Za-z0-9-]{1,63}+)+"
+    r"(?:(?:\.| \. ?| ?(?:\[dot\]|\(dot\)) ?)[A-Za-z0-9-]{1,63}+)++"
     r"|[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,30}+")
 
 DATE = (r"^(?:(?:19|20)[0-9]{2}([.-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([.-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})"

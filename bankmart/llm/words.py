@@ -1,6 +1,7 @@
 """Words of many texts at once, as 64-bit hashes in NumPy arrays."""
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ LAST_ID = 2 ** 63 - 1
 # [\x20\x09-\x0D], the same set that bytes.split() and bytes.strip() use.
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 
+# Words of more bytes are hashed by BLAKE2: long regular patterns can defeat a sum of powers.
+_LONG = 255
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C17)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -109,7 +113,13 @@ def hashed_words(texts: pa.Array, lower: bool = False, separators: bytes = BLANK
         if len(starts):
             up, down = POWERS.to(len(part))
             sums = np.add.reduceat(part * up[:len(part)], starts)
-            yield row, mix(sums * down[starts]), bounds
+            hashes = mix(sums * down[starts])
+            lengths = np.add.reduceat(filled, starts, dtype=np.int32)
+            for i in np.flatnonzero(lengths > _LONG):
+                word = data[first + starts[i]:first + starts[i] + lengths[i]].tobytes()
+                digest = blake2b(word.lower() if lower else word, digest_size=8).digest()
+                hashes[i] = np.frombuffer(digest, np.uint64)[0]
+            yield row, hashes, bounds
         else:
             yield row, np.empty(0, np.uint64), bounds
 
