@@ -39,10 +39,10 @@ class Star:
         r = self.raw
         return star.fact_transactions(r.bank_transactions, r.accounts, r.customers)
 
-    def fact_with(self, *attributes: str) -> DataFrame:
-        """Fact rows with only the looked-up columns ``attributes``; same rows as ``fact``."""
+    def sums(self, *attributes: str, by=()) -> DataFrame:
+        """Facts summed before ``attributes`` are looked up, for reports that only add up and count."""
         r = self.raw
-        return star.fact_with(r.bank_transactions, r.accounts, r.customers, attributes)
+        return star.summed_facts(r.bank_transactions, r.accounts, r.customers, attributes, by)
 
     @property
     def core(self) -> DataFrame:
@@ -104,7 +104,7 @@ def revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_product_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_product_channel(Star(spark, folder).fact_with("product"))
+    return reports.revenue_by_product_channel(Star(spark, folder).sums("product", by=["channel"]))
 
 
 def segment_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def segment_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.regional_performance(Star(spark, folder).fact_with("region"))
+    return reports.regional_performance(Star(spark, folder).sums("region"))
 
 
 def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,19 +141,19 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # Trends -----------------------------------------------------------------------
 
 def branch_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.branch_monthly_kpis(Star(spark, folder).fact_with("branch"))
+    return trends.branch_monthly_kpis(Star(spark, folder).sums("branch", by=["month"]))
 
 
 def regional_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.regional_mom_growth(Star(spark, folder).fact_with("region"))
+    return trends.regional_mom_growth(Star(spark, folder).sums("region", by=["month"]))
 
 
 def segment_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.segment_monthly_revenue(Star(spark, folder).fact_with("segment"))
+    return trends.segment_monthly_revenue(Star(spark, folder).sums("segment", by=["month"]))
 
 
 def product_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.product_monthly_revenue(Star(spark, folder).fact_with("product"))
+    return trends.product_monthly_revenue(Star(spark, folder).sums("product", by=["month"]))
 
 
 def channel_monthly_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +194,7 @@ def monthly_net_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_revenue_rank_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return trends.branch_revenue_rank_monthly(
-        Star(spark, folder).fact_with("region", "branch"))
+        Star(spark, folder).sums("region", "branch", by=["month"]))
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +225,7 @@ def age_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_by_segment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.channel_by_segment_mix(Star(spark, folder).fact_with("segment"))
+    return customers.channel_by_segment_mix(Star(spark, folder).sums("segment", by=["channel"]))
 
 
 def top_customers_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,7 +373,7 @@ def redelivered_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.branch_revenue_vs_target(s.fact_with("branch"), s.raw.branch_targets)
+    return targets.branch_revenue_vs_target(s.sums("branch", by=["month"]), s.raw.branch_targets)
 
 
 def bank_revenue_vs_total_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,12 +383,12 @@ def bank_revenue_vs_total_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.regional_revenue_vs_target(s.fact_with("region"), s.raw.branch_targets)
+    return targets.regional_revenue_vs_target(s.sums("region", by=["month"]), s.raw.branch_targets)
 
 
 def ytd_branch_revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.ytd_branch_revenue_vs_target(s.fact_with("branch"), s.raw.branch_targets)
+    return targets.ytd_branch_revenue_vs_target(s.sums("branch", by=["month"]), s.raw.branch_targets)
 
 
 def new_accounts_vs_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,13 +398,13 @@ def new_accounts_vs_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_disbursement_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.loan_disbursement_vs_target(s.fact_with("product", "branch"),
+    return targets.loan_disbursement_vs_target(s.sums("product", "branch", by=["month", "type"]),
                                                 s.raw.branch_targets)
 
 
 def target_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return targets.target_coverage_check(s.fact_with("branch"), s.raw.branch_targets)
+    return targets.target_coverage_check(s.sums("branch", by=["month"]), s.raw.branch_targets)
 
 
 # Jobs that write tables ---------------------------------------------------------

@@ -21,7 +21,7 @@ from bankmart.functions import (
 )
 from bankmart.operators import lookup, number_rows, share_within, top_k_per_group
 from bankmart.plans.reports import facts_per_customer
-from bankmart.plans.star import current_customers
+from bankmart.plans.star import current_customers, fact_count
 from bankmart.sources.raw import stored_order
 
 
@@ -103,7 +103,7 @@ def age_group_revenue(fact: DataFrame, customers: DataFrame,
 def channel_by_segment_mix(fact: DataFrame) -> DataFrame:
     """How each trimmed fact segment splits its fact rows across channels."""
     grouped = (fact.groupBy(strip_text(F.col("segment")).alias("segment"), "channel")
-                   .agg(F.count(F.lit(1)).alias("transactions")))
+                   .agg(fact_count(fact).alias("transactions")))
     return grouped.withColumn("share_pct", share_within(F.col("transactions"), ["segment"]))
 
 

@@ -36,7 +36,8 @@ def build_star(raw: RawTables) -> dict:
         "dim_account": star.dim_account(raw.accounts),
         "dim_date": star.dim_date(raw.bank_transactions),
         "fact_transactions": fact,
-        "fact_monthly_kpis": star.fact_monthly_kpis(fact),
+        # The rollup uses no looked-up column, so it is spared the lookups.
+        "fact_monthly_kpis": star.fact_monthly_kpis(star.fact_core(raw.bank_transactions, check_failed=True)),
     }
 
 

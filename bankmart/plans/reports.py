@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bankmart.constants import QUALITY_CHECKS, REVENUE_TYPES
 from bankmart.functions import is_revenue, parse_money, ratio, sum_money
 from bankmart.operators import previous_value, share_within, spread_join
+from bankmart.plans.star import fact_count
 
 
 def targets_as_decimal(branch_targets: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def revenue_by_product_channel(fact: DataFrame, revenue_types=REVENUE_TYPES) ->
     """Revenue transactions counted, summed and averaged per product and channel."""
     return (revenue_facts(fact, revenue_types)
             .groupBy("product", "channel")
-            .agg(F.count(F.lit(1)).alias("transaction_count"),
+            .agg(fact_count(fact).alias("transaction_count"),
                  sum_money(F.col("amount")).alias("total_amount"))
             .withColumn("avg_transaction_value",
                         ratio(F.col("total_amount"), F.col("transaction_count"), 2))
@@ -103,7 +104,7 @@ def regional_performance(fact: DataFrame, revenue_types=REVENUE_TYPES) -> DataFr
     return (revenue_facts(fact, revenue_types)
             .groupBy("region")
             .agg(F.count_distinct("customer_id").alias("active_customers"),
-                 F.count(F.lit(1)).alias("total_transactions"),
+                 fact_count(fact).alias("total_transactions"),
                  sum_money(F.col("amount")).alias("total_revenue"))
             .withColumn("avg_tx_value",
                         ratio(F.col("total_revenue"), F.col("total_transactions"), 2))
@@ -162,19 +163,24 @@ def account_status_summary(dim_account: DataFrame) -> DataFrame:
 def data_quality_report(fact: DataFrame, dim_account: DataFrame) -> DataFrame:
     """Four counts on the fact, one row each in fixed order, rejecting nothing.
 
-    One pass over the fact: the orphan flag comes from a left join to the
-    distinct account ids, and the other three checks are aggregates of the
-    same scan.
+    Facts are counted per account before the accounts are checked, so an account
+    with very many transactions reaches that join as one row.
     """
-    known = dim_account.select(F.col("account_id").alias("_known_account")).distinct() \
-        .withColumn("_known", F.lit(True))
-    flagged = spread_join(fact, known, "account_id", "_known_account", "left")
-    counts = flagged.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("c0"),
-        F.count_if(F.col("_known").isNull()).alias("c1"),
-        F.count_if(F.col("amount") < 0).alias("c2"),
-        (F.count(F.lit(1)) - F.count_distinct("transaction_id")).alias("c3"),
-    )
+    known = dim_account.select(F.col("account_id").alias("_known_account")).distinct()
+    per_account = fact.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("customer_id").isNull()).alias("no_customer"),
+        F.count_if(F.col("amount") < 0).alias("negative"))
+    flagged = spread_join(per_account, known, "account_id", "_known_account", "left")
+
+    def total(column) -> "F.Column":
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    sums = flagged.agg(
+        total("no_customer").alias("c0"),
+        total(F.when(F.col("_known_account").isNull(), F.col("n"))).alias("c1"),
+        total("negative").alias("c2"), total("n").alias("facts"))
+    ids = fact.agg(F.count_distinct("transaction_id").alias("ids"))
+    counts = sums.join(F.broadcast(ids)).withColumn("c3", F.col("facts") - F.col("ids"))
     rows = ", ".join(f"{i}, '{name}', c{i}" for i, name in enumerate(QUALITY_CHECKS))
     return (counts.selectExpr(f"stack({len(QUALITY_CHECKS)}, {rows}) as (position, check_name, issues)")
                   .orderBy("position")

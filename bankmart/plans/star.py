@@ -14,6 +14,7 @@ from bankmart.functions import (
     balance_band,
     day_name,
     is_weekend,
+    is_revenue,
     iso_week,
     iso_weekday,
     month_key,
@@ -166,9 +167,10 @@ def fact_with(transactions: DataFrame, accounts: DataFrame, customers: DataFrame
     unknown = set(attributes) - set(ACCOUNT_ATTRIBUTES) - set(CUSTOMER_ATTRIBUTES)
     if unknown:
         raise ValueError(f"not a looked-up fact column: {sorted(unknown)}")
-    rows = fact_core(transactions, failed_status, check_failed)
-    if not attributes:
-        return rows
+    return _looked_up(fact_core(transactions, failed_status, check_failed), accounts, customers, attributes)
+
+
+def _looked_up(rows: DataFrame, accounts: DataFrame, customers: DataFrame, attributes) -> DataFrame:
     from_account = [c for c in ACCOUNT_ATTRIBUTES if c in attributes]
     from_customer = [c for c in CUSTOMER_ATTRIBUTES if c in attributes]
     if from_account:
@@ -178,6 +180,31 @@ def fact_with(transactions: DataFrame, accounts: DataFrame, customers: DataFrame
     return rows
 
 
+def summed_facts(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, attributes, by=(),
+                 failed_status: str = FAILED_STATUS, revenue_types=REVENUE_TYPES) -> DataFrame:
+    """Facts summed by the ids that ``attributes`` are looked up with, and by ``by``, before the lookups.
+
+    For reports that add up amounts and count facts or customers. They can read the result like
+    the fact: ``amount`` holds sums and ``facts`` how many rows a sum stands for (see ``fact_count``). ``by``
+    may name ``month`` (then ``date`` is its first day), ``channel`` and ``type``. Without ``type``, revenue and
+    other types stay apart and one type stands for each side. An account or customer with very many
+    transactions so reaches the lookups as a few rows.
+    """
+    keys = [key for key, known in (("account_id", ACCOUNT_ATTRIBUTES), ("customer_id", CUSTOMER_ATTRIBUTES))
+            if set(known) & set(attributes)]
+    keys += [F.trunc("date", "month").alias("date") if name == "month" else F.col(name) for name in by if name != "type"]
+    side = F.col("type") if "type" in by else is_revenue(F.col("type"), revenue_types)
+    sums = (fact_core(transactions, failed_status).groupBy(*keys, side.alias("_side"))
+            .agg(F.min("type").alias("type"), sum_money(F.col("amount")).alias("amount"), F.count(F.lit(1)).alias("facts"))
+            .drop("_side"))
+    return _looked_up(sums, accounts, customers, attributes)
+
+
+def fact_count(fact: DataFrame) -> "F.Column":
+    """The number of facts in a group, whether ``fact`` holds single facts or sums of them."""
+    return F.sum("facts") if "facts" in fact.columns else F.count(F.lit(1))
+
+
 def fact_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
                       failed_status: str = FAILED_STATUS) -> DataFrame:
     """One fact row per transaction record that did not fail, with looked-up attributes.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bankmart.constants import DISBURSEMENT_TYPES, LOAN_PRODUCTS, REVENUE_TYPES, UNKNOWN
 from bankmart.functions import is_revenue, month_key, ratio, revenue_amount, sum_money, try_parse_date
 from bankmart.plans.reports import targets_as_decimal
-from bankmart.plans.star import current_accounts, current_customers
+from bankmart.plans.star import current_accounts, current_customers, fact_count
 
 
 
@@ -129,7 +129,7 @@ def loan_disbursement_vs_target(fact: DataFrame, branch_targets: DataFrame,
                              & F.col("type").isin(*disbursement_types))
                      .groupBy(month_key(F.col("date")).alias("month"), "branch")
                      .agg(sum_money(F.col("amount")).alias("_disbursed"),
-                          F.count(F.lit(1)).alias("_loans")))
+                          fact_count(fact).alias("_loans")))
     targets = targets_as_decimal(branch_targets)
     joined = targets.join(disbursed, ["month", "branch"], "left")
     amount = F.coalesce(F.col("_disbursed"), _zero())
@@ -147,7 +147,7 @@ def target_coverage_check(fact: DataFrame, branch_targets: DataFrame,
     """Branch-months with fact rows (known branch) but no target row."""
     activity = (fact.filter(F.col("branch").isNotNull() & (F.col("branch") != UNKNOWN))
                     .groupBy(month_key(F.col("date")).alias("month"), "branch")
-                    .agg(F.count(F.lit(1)).alias("fact_rows"),
+                    .agg(fact_count(fact).alias("fact_rows"),
                          sum_money(revenue_amount(F.col("type"), F.col("amount"), revenue_types))
                          .alias("revenue")))
     keys = branch_targets.select("month", "branch")

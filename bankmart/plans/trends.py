@@ -21,7 +21,7 @@ from bankmart.functions import (
     sum_money,
 )
 from bankmart.operators import calendar_lag, previous_value, share_within
-from bankmart.plans.star import active_customer_count
+from bankmart.plans.star import active_customer_count, fact_count
 
 
 def _month() -> "F.Column":
@@ -40,7 +40,7 @@ def branch_monthly_kpis(fact: DataFrame, revenue_types=REVENUE_TYPES) -> DataFra
     """Revenue, transactions and active customers per month and fact branch."""
     return (fact.groupBy(_month(), "branch")
                 .agg(_revenue(revenue_types).alias("total_revenue"),
-                     F.count(F.lit(1)).alias("total_transactions"),
+                     fact_count(fact).alias("total_transactions"),
                      active_customer_count().cast("bigint").alias("active_customers")))
 
 
@@ -57,7 +57,7 @@ def segment_monthly_revenue(fact: DataFrame, revenue_types=REVENUE_TYPES) -> Dat
     return (fact.filter(is_revenue(F.col("type"), revenue_types))
                 .groupBy(_month(), strip_text(F.col("segment")).alias("segment"))
                 .agg(sum_money(F.col("amount")).alias("revenue"),
-                     F.count(F.lit(1)).alias("transactions")))
+                     fact_count(fact).alias("transactions")))
 
 
 def product_monthly_revenue(fact: DataFrame, revenue_types=REVENUE_TYPES) -> DataFrame:
@@ -65,7 +65,7 @@ def product_monthly_revenue(fact: DataFrame, revenue_types=REVENUE_TYPES) -> Dat
     grouped = (fact.filter(is_revenue(F.col("type"), revenue_types))
                    .groupBy(_month(), "product")
                    .agg(sum_money(F.col("amount")).alias("revenue"),
-                        F.count(F.lit(1)).alias("transactions")))
+                        fact_count(fact).alias("transactions")))
     return grouped.withColumn("avg_value", ratio(F.col("revenue"), F.col("transactions"), 2))
 
 
@@ -229,7 +229,7 @@ def branch_revenue_rank_monthly(fact: DataFrame, revenue_types=REVENUE_TYPES) ->
     per_branch = (fact.filter(is_revenue(F.col("type"), revenue_types))
                       .groupBy(_month(), "region", "branch")
                       .agg(sum_money(F.col("amount")).alias("revenue"),
-                           F.count(F.lit(1)).alias("transactions")))
+                           fact_count(fact).alias("transactions")))
     region_month = ["month", "region"]
     ranking = Window.partitionBy(*region_month).orderBy(F.desc("revenue"))
     return per_branch.select(

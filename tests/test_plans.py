@@ -9,7 +9,8 @@ import pytest
 from bankmart import jobs
 
 # Jobs that write tables or read a CSV folder instead of returning a lazy query.
-WRITERS = {"star_schema_full_refresh", "star_csv_export", "kpi_report_suite", "ingest_csv_table"}
+WRITERS = {"star_schema_full_refresh", "star_csv_export", "kpi_report_suite", "ingest_csv_table",
+           "csv_star_refresh", "star_refresh_with_quarantine"}
 
 LAZY_JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -63,3 +64,11 @@ def test_reports_run_only_the_lookups_they_use(spark, sf0001):
     product_only = plan_text(jobs.product_monthly_revenue(spark, sf0001))
     assert "accounts.parquet" in product_only and "customers.parquet" not in product_only
     assert "Join" not in plan_text(jobs.channel_monthly_mix(spark, sf0001))
+
+
+def test_only_sums_reach_the_lookups(spark, sf0001):
+    """Facts are aggregated before the customer join, which so meets one row per customer and month."""
+    plan = jobs.branch_monthly_kpis(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join LeftOuter" in line)
+    assert any("Aggregate [customer_id" in line for line in lines[join:])
