@@ -125,7 +125,8 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: DataFrame, threshold:
     """
     own = [name for name in pages.columns if name.lower() not in ("host", "path", "rule", "verdict", "distrust")]
     rows = pages.select(F.struct(*own).alias("row"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    known = rules_by_host(rows.select("host").distinct(), rules).withColumnRenamed("host", "ruled")
+    checkpoint_root(pages.sparkSession)
+    known = rules_by_host(rows.select("host").distinct(), rules).withColumnRenamed("host", "ruled").checkpoint()
     rule = F.get(F.filter("rules", lambda rule: F.startswith(F.col("path"), rule["start"])), F.lit(0))
     ruled = (spread_join(rows, known, "host", "ruled", "left")
              .select("row", "host", "path", rule.alias("rule")).select("row", "host", "path", "rule.rule", "rule.verdict"))
