@@ -24,7 +24,11 @@ _NONE = np.uint64(2 ** 64 - 1)
 # Windows that a task compares among themselves before it sends the rest on.
 BATCH_WINDOWS = 2_000_000
 
-_ROWS = "key long, doc long, place long, count int, checks binary"
+# A run of windows, in few bytes, as most of the shuffle consists of them. ``filed`` holds 32 bits of the key
+# above the first word's position, ``text`` the mark of the text above the number of windows. Keys only
+# bring windows together, which are then compared by their whole hashes.
+_ROWS = "filed long, doc long, text long, checks binary"
+_LOW, _HIGH = 2 ** 32 - 1, -2 ** 32
 
 
 def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -110,8 +114,8 @@ def _table(key, doc, place, count, checks=None) -> pa.RecordBatch:
         blobs = pa.Array.from_buffers(pa.binary(), len(key), [
             None, pa.py_buffer(offsets), pa.py_buffer(checks)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), pa.array(doc), pa.array(place), pa.array(count.astype(np.int32)), blobs],
-        ["key", "doc", "place", "count", "checks"])
+        [pa.array(key.view(np.int64) & _HIGH | place & _LOW), pa.array(doc), pa.array(place & _HIGH | count), blobs],
+        ["filed", "doc", "text", "checks"])
 
 
 def _file_windows(size: int):
@@ -152,11 +156,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     last_key, known, known_docs = None, np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
-        key = batch["key"].to_numpy()
-        if not len(key):
+        if not batch.num_rows:
             continue
+        filed, doc, text = (batch[name].to_numpy() for name in ("filed", "doc", "text"))
+        key, place, count = filed >> 32, text & _HIGH | filed & _LOW, (text & _LOW).astype(np.int32)
         settled = batch["checks"].is_null().to_numpy(zero_copy_only=False)
-        doc, place, count = (batch[name].to_numpy() for name in ("doc", "place", "count"))
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc[settled]), pa.array(place[settled]), pa.array(count[settled])], ["doc", "place", "count"])
         shared = np.zeros(len(key), bool)
@@ -202,10 +206,22 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     """
     # Rows of one id are told apart by 31 bits of their text's hash, above the word position.
     mark = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 33), 32)
-    rows = docs.select(document_key().alias("doc"), mark.alias("mark"), F.struct("*").alias("row"))
+    codec = "zstd"
+
+    @F.arrow_udf("struct<size: long, bytes: binary>")
+    def pack(texts: pa.Array) -> pa.Array:
+        texts = texts.fill_null("").cast(pa.binary())
+        return pa.StructArray.from_arrays(
+            [pa.array([len(text.as_buffer()) for text in texts], pa.int64()),
+             pa.array([pa.compress(text.as_buffer(), codec, asbytes=True) for text in texts], pa.binary())], ["size", "bytes"])
+
+    # Texts travel compressed to the passages found in them.
+    others = [name for name in docs.columns if name.lower() != "text"]
+    rows = docs.select(document_key().alias("doc"), mark.alias("mark"), F.struct(*others).alias("row"), pack("text").alias("packed"))
     filed = (docs.select(document_key().alias("doc"), mark.alias("mark"), "text")
              .mapInArrow(_file_windows(size), _ROWS))
-    spans = (filed.repartition("key").sortWithinPartitions("key", "doc")
+    key = F.shiftright("filed", 32)
+    spans = (filed.repartition(key).sortWithinPartitions(key, "doc")
              .mapInArrow(_compare, "doc long, place long, count int")
              .select(F.col("doc").alias("span_doc"),
                      F.shiftleft(F.shiftright("place", 32), 32).alias("span_mark"),
@@ -216,8 +232,8 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
     def keep(texts: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
         result = []
-        for text, start, count in zip(texts.cast(pa.binary()), starts, counts):
-            words = (text.as_py() or b"").split()
+        for text, start, count in zip(texts.to_pylist(), starts, counts):
+            words = pa.decompress(text["bytes"], text["size"], codec, asbytes=True).split()
             total = len(words)
             if start.is_valid:
                 first = start.values.to_numpy()
@@ -229,6 +245,6 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
                                            ("n_removed", pa.int64())]))
 
     kept = (rows.join(spans, (F.col("doc") == F.col("span_doc")) & (F.col("mark") == F.col("span_mark")), "left")
-            .select("row", keep("row.text", "starts", "counts").alias("kept")))
+            .select("row", keep("packed", "starts", "counts").alias("kept")))
     return unpacked(kept, docs.columns, {
         name: F.col("kept")[name] for name in ("text", "n_words", "n_removed")})
