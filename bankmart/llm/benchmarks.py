@@ -119,6 +119,17 @@ class SuffixAutomaton:
         return position, spans, items
 
 
+def _merged(spans: list[list[int]]) -> list[list[int]]:
+    """The same words in sorted spans that do not touch."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and merged[-1][1] >= start:
+            merged[-1][1] = max(end, merged[-1][1])
+        else:
+            merged.append([start, end])
+    return merged
+
+
 def _cut(text: str, spans: list[list[int]]) -> str:
     """``text`` without the words of ``spans`` and what stands between them."""
     words = [match.span() for match in _WORD.finditer(text)]
@@ -156,44 +167,25 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 1
     items. Automata hold about ``block_words`` benchmark words each: a larger
     benchmark is split over several, and their findings are merged.
     """
-    spans_type = "array<struct<start: int, end: int>>"
-
-    def finder(automaton: SuffixAutomaton):
-        @F.arrow_udf(f"struct<n_words: long, spans: {spans_type}, items: array<string>>")
-        def find(texts: pa.Array) -> pa.Array:
-            rows = []
-            for text in texts.cast(pa.binary()):
-                count, spans, items = automaton.find(_words(text.as_py() or b""))
-                rows.append({"n_words": count, "items": list(items),
-                             "spans": [{"start": s, "end": e} for s, e in spans]})
-            span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-            return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)),
-                                             ("items", pa.list_(pa.string()))]))
-        return find("text")
-
-    @F.arrow_udf("struct<n_hit: long, text: string>")
-    def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    automata = _automata(benchmark, size, block_words)
+
+    # A single function, so that each task needs one Python worker.
+    @F.arrow_udf("struct<n_words: long, n_hit: long, items: array<string>, clean: string>")
+    def find(texts: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-            merged = []
-            for start, end in sorted((x["start"], x["end"]) for x in found):
-                if merged and merged[-1][1] >= start:
-                    merged[-1][1] = max(end, merged[-1][1])
-                else:
-                    merged.append([start, end])
-            rows.append({"n_hit": sum(e - s for s, e in merged),
-                         "text": _cut(text, merged) if merged else None})
-        return pa.array(rows, pa.struct([("n_hit", pa.int64()), ("text", pa.string())]))
-
-    found = F.array(*[finder(a) for a in _automata(benchmark, size, block_words)])
-    rows = docs.select(F.struct("*").alias("row"), "text").select("row", "text", found.alias("found"))
-    spans = F.flatten(F.col("found.spans"))
-    rows = rows.select("row", "text", "found", spans.alias("spans")).select(
-        "row", "text", "found",
-        clean(F.when(F.size("spans") > 0, F.col("text")), "spans").alias("clean"))
+        for text in texts.fill_null("").to_pylist():
+            words, spans, items, count = _words(text.encode()), [], set(), 0
+            for automaton in automata:
+                count, found, held = automaton.find(words)
+                spans += found
+                items |= held
+            spans = _merged(spans)
+            rows.append({"n_words": count, "n_hit": sum(end - start for start, end in spans), "items": sorted(items),
+                         "clean": _cut(text, spans) if spans else None})
+        return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
+                                         ("clean", pa.string())]))
+
+    rows = docs.select(F.struct("*").alias("row"), find("text").alias("found"))
     return unpacked(rows, docs.columns, {
-        "n_words": F.col("found")[0]["n_words"],
-        "n_hit": F.col("clean.n_hit"),
-        "items": F.array_sort(F.array_distinct(F.flatten("found.items"))),
-        "clean_text": F.coalesce("clean.text", "text"),
-    })
+        "n_words": F.col("found.n_words"), "n_hit": F.col("found.n_hit"), "items": F.col("found.items"),
+        "clean_text": F.coalesce("found.clean", "row.text")})
