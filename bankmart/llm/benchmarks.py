@@ -173,7 +173,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 1
     @F.arrow_udf("struct<n_words: long, n_hit: long, items: array<string>, clean: string>")
     def find(texts: pa.Array) -> pa.Array:
         rows = []
-        for text in texts.fill_null("").to_pylist():
+        for text in (text.as_py() for text in texts.fill_null("")):
             words, spans, items, count = _words(text.encode()), [], set(), 0
             for automaton in automata:
                 count, found, held = automaton.find(words)

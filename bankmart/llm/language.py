@@ -1,6 +1,7 @@
 """Language identification with error-correcting output codes over byte n-grams."""
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,24 @@ def _grams(texts: pa.Array):
         yield row, grams, bounds
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts ``lang, gram, n`` of the n-grams of each batch's texts, by language."""
+    for batch in batches:
+        langs = batch["lang"].dictionary_encode()
+        place, codes, counts = langs.indices.to_numpy(), [], []
+        for row, grams, bounds in _grams(batch["text"]):
+            owner = np.repeat(place[row:row + len(bounds) - 1].astype(np.int64), np.diff(bounds))
+            code, n = np.unique(owner * (FEATURES + 1) + grams, return_counts=True)
+            codes.append(code)
+            counts.append(n)
+        if codes:
+            code, same = np.unique(np.concatenate(codes), return_inverse=True)
+            n = np.bincount(same, np.concatenate(counts)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [langs.dictionary.take(pa.array(code // (FEATURES + 1))),
+                 pa.array((code % (FEATURES + 1)).astype(np.int32)), pa.array(n)], ["lang", "gram", "n"])
+
+
 def codewords(classes: int, seed: int = 7) -> np.ndarray:
     """A matrix of -1 and 1: one row per class, one column per binary question.
 
@@ -96,19 +115,9 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     language, which weighs the bits when decoding. Only those sums reach the
     driver: languages x ``FEATURES`` counts and languages x bits shares.
     """
-    @F.arrow_udf("struct<gram: array<int>, n: array<long>>")
-    def count(texts: pa.Array) -> pa.Array:
-        rows = []
-        for _, grams, bounds in _grams(texts):
-            for start, end in itertools.pairwise(bounds):
-                gram, n = np.unique(grams[start:end], return_counts=True)
-                rows.append({"gram": gram.astype(np.int32), "n": n})
-        return pa.array(rows, pa.struct([("gram", pa.list_(pa.int32())), ("n", pa.list_(pa.int64()))]))
-
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = (labelled.select("lang", count("text").alias("c"))
-              .select("lang", F.explode(F.arrays_zip("c.gram", "c.n")).alias("c"))
-              .groupBy("lang", "c.gram").agg(F.sum("c.n").alias("n")).toArrow())
+    counts = (labelled.select(F.col("lang").cast("string"), "text").mapInArrow(_counted, "lang string, gram int, n long")
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(counts["lang"].to_pylist()))
     if not languages:
         return None

@@ -15,6 +15,9 @@ LAST_ID = 2 ** 63 - 1
 # [\x20\x09-\x0D], the same set that bytes.split() and bytes.strip() use.
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 
+# Bytes of text that a worker turns into numbers at a time, which take many times their memory.
+BLOCK = 1 << 17
+
 # Words of more bytes are hashed by BLAKE2: long regular patterns can defeat a sum of powers.
 _LONG = 255
 
@@ -76,7 +79,7 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data if data is not None else b"", np.uint8), offsets
 
 
-def blocks(offsets: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def blocks(offsets: np.ndarray, size: int = BLOCK) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``size`` bytes each, at least one row."""
     row, rows = 0, len(offsets) - 1
     while row < rows:
@@ -91,8 +94,8 @@ def hashed_words(texts: pa.Array, lower: bool = False, separators: bytes = BLANK
     """The words of each text, hashed: its longest runs without ``separators``.
 
     Yields blocks ``(row, hashes, bounds)``: text ``row + i`` has the words
-    ``hashes[bounds[i]:bounds[i + 1]]``. ``lower`` folds A-Z first. Memory
-    follows the block, so only a single text longer than a block needs more.
+    ``hashes[bounds[i]:bounds[i + 1]]``. ``lower`` folds A-Z first. A text longer
+    than a block is read in pieces, so only its hashes are held at once.
     """
     values = mix(np.arange(1, 257, dtype=np.uint64) * _FACTOR)
     if lower:
@@ -100,28 +103,48 @@ def hashed_words(texts: pa.Array, lower: bool = False, separators: bytes = BLANK
     values[list(separators)] = 0
     data, offsets = text_buffers(texts)
     for row, end in blocks(offsets):
-        first, last = offsets[row], offsets[end]
-        part = values[data[first:last]]
-        filled = part != 0
-        starts = filled.copy()
-        starts[1:] &= ~filled[:-1]
-        inner = offsets[row:end] - first
-        inner = inner[inner < len(part)]
-        starts[inner] = filled[inner]          # a new text starts a new word
-        starts = np.flatnonzero(starts)
-        bounds = np.searchsorted(starts, offsets[row:end + 1] - first)
-        if len(starts):
-            up, down = POWERS.to(len(part))
-            sums = np.add.reduceat(part * up[:len(part)], starts)
-            hashes = mix(sums * down[starts])
-            lengths = np.add.reduceat(filled, starts, dtype=np.int32)
-            for i in np.flatnonzero(lengths > _LONG):
-                word = data[first + starts[i]:first + starts[i] + lengths[i]].tobytes()
-                digest = blake2b(word.lower() if lower else word, digest_size=8).digest()
-                hashes[i] = np.frombuffer(digest, np.uint64)[0]
-            yield row, hashes, bounds
-        else:
-            yield row, np.empty(0, np.uint64), bounds
+        found, counts, last = [], [], offsets[end]
+        first = offsets[row]
+        while first < last:
+            stop = _word_end(data, first + BLOCK, last, values) if end == row + 1 else last
+            inner = offsets[row:end] - first
+            hashes, starts = _word_hashes(data[first:stop], inner[(inner >= 0) & (inner < stop - first)], values, lower)
+            found.append(hashes)
+            counts.append(np.searchsorted(starts, offsets[row:end + 1] - first))
+            first = stop
+        yield (row, np.concatenate(found) if found else np.empty(0, np.uint64),
+               sum(counts) if counts else np.zeros(end - row + 1, np.int64))
+
+
+def _word_end(data: np.ndarray, at: int, last: int, values: np.ndarray) -> int:
+    """The first place from ``at`` on where no word goes on, at most ``last``."""
+    while at < last:
+        blank = np.flatnonzero(values[data[at:min(at + 4096, last)]] == 0)
+        if len(blank):
+            return at + int(blank[0])
+        at += 4096
+    return last
+
+
+def _word_hashes(data: np.ndarray, texts: np.ndarray, values: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and starts of the words in some bytes; a new word starts wherever one of ``texts`` does."""
+    part = values[data]
+    filled = part != 0
+    starts = filled.copy()
+    starts[1:] &= ~filled[:-1]
+    starts[texts] = filled[texts]
+    starts = np.flatnonzero(starts)
+    if not len(starts):
+        return np.empty(0, np.uint64), starts
+    up, down = POWERS.to(len(part))
+    part *= up[:len(part)]
+    hashes = mix(np.add.reduceat(part, starts) * down[starts])
+    lengths = np.add.reduceat(filled, starts, dtype=np.int32)
+    for i in np.flatnonzero(lengths > _LONG):
+        word = data[starts[i]:starts[i] + lengths[i]].tobytes()
+        digest = blake2b(word.lower() if lower else word, digest_size=8).digest()
+        hashes[i] = np.frombuffer(digest, np.uint64)[0]
+    return hashes, starts
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
