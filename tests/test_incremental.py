@@ -30,17 +30,40 @@ def test_upsert_latest_matches_current_records_and_is_idempotent(spark, edge, tm
     path = str(tmp_path / "customers")
     first, second = split(ordered(spark, edge, "customers"), 4)
     cols = RAW_COLUMNS["customers"]
-    incremental.upsert_latest(spark, path, first, "customer_id", cols)
-    incremental.upsert_latest(spark, path, second, "customer_id", cols)
-    once = sorted(tuple(r) for r in spark.read.parquet(path).select(*cols).collect())
-    incremental.upsert_latest(spark, path, second, "customer_id", cols)
-    incremental.upsert_latest(spark, path, first, "customer_id", cols)  # an older delivery, again
-    twice = sorted(tuple(r) for r in spark.read.parquet(path).select(*cols).collect())
+    incremental.upsert_latest(spark, path, 9, first, "customer_id", cols)
+    incremental.upsert_latest(spark, path, 10, second, "customer_id", cols)
+    once = sorted(tuple(r) for r in incremental.latest_records(spark, path).select(*cols).collect())
+    incremental.upsert_latest(spark, path, 10, second, "customer_id", cols)
+    incremental.upsert_latest(spark, path, 9, first, "customer_id", cols)  # an older delivery, again
+    twice = sorted(tuple(r) for r in incremental.latest_records(spark, path).select(*cols).collect())
     want = sorted(tuple(r) for r in jobs.current_customers(spark, edge).collect())
     assert once == want == twice
     assert [r for r in once if r[0] == "c2"][0][2] == "Wealth"
 
 
+def test_later_deliveries_win_whatever_their_files_are_called(spark, tmp_path):
+    """The folder of delivery 10 sorts before that of delivery 9. Rows are made up."""
+    path, cols = str(tmp_path / "accounts"), RAW_COLUMNS["accounts"]
+    for number in (9, 10, 9):
+        file = str(tmp_path / f"delivery-{number}" / "accounts.parquet")
+        rows = [tuple(f"{name} {number}" if i else "a1" for i, name in enumerate(cols))]
+        spark.createDataFrame(rows, [*cols]).write.mode("overwrite").parquet(file)
+        batch = read_raw_table(spark, file, "accounts", row_order=True)
+        incremental.upsert_latest(spark, path, number, batch, cols[0], cols)
+    assert [r[1] for r in incremental.latest_records(spark, path).collect()] == [f"{cols[1]} 10"]
+
+
+def test_a_failed_merge_leaves_the_stored_records(spark, edge, tmp_path):
+    path, cols = str(tmp_path / "customers"), RAW_COLUMNS["customers"]
+    customers = ordered(spark, edge, "customers")
+    incremental.upsert_latest(spark, path, 1, customers, "customer_id", cols)
+    before = sorted(map(str, incremental.latest_records(spark, path).collect()))
+    broken = customers.withColumn(cols[1], F.raise_error(F.lit("unreadable")).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        incremental.upsert_latest(spark, path, 2, broken, "customer_id", cols)
+    assert sorted(map(str, incremental.latest_records(spark, path).collect())) == before
+
+
 def test_monthly_rollup_merge_equals_rebuild(spark, edge, tmp_path):
     raw = ordered(spark, edge, "bank_transactions")
     first, second = split(raw, 4)
