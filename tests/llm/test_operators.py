@@ -121,6 +121,14 @@ def test_similar_documents_over_many_tiles(spark, monkeypatch):
     assert by_id(found, "n_shingles", "component_id") == brute.similar_documents(rows)
 
 
+def test_frequent_shingles_are_counted_over_all_texts(spark):
+    """One passage that 4 of 6,000 made-up texts share."""
+    rows = [(i, "a b c d e" if i % 1500 == 7 else f"{i} b c d e") for i in range(6000)]
+    found = similar._common_shingles(spark.createDataFrame(rows, DOC).coalesce(1), 5, 10)
+    _, words, _ = next(hashed_words(pa.array(["a b c d e"]), lower=True))
+    assert found.tolist() == window_hashes(words, 5).tolist()
+
+
 def test_benchmark_passages(spark, docs, rows):
     items = [(1, rows[20][1]), (2, "W5 w6"), (3, None), (4, ""), (5, rows[30][1][:90]), (1, "w7, w8 w9")]
     found = find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
