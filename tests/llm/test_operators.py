@@ -1,6 +1,7 @@
 """Corpus operators against plain Python versions, on small made-up texts with odd rows."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +130,25 @@ def test_frequent_shingles_are_counted_over_all_texts(spark):
     assert found.tolist() == window_hashes(words, 5).tolist()
 
 
+def shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+
+@pytest.mark.parametrize("operator", ["similar"])
+def test_stored_steps_leave_no_shuffle_files(spark, docs, operator):
+    before, setting = shuffle_files(spark), spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    if operator == "similar":
+        link_similar(docs)
+    else:
+        link_vectors(spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding")))
+    end = time.monotonic() + 15                      # Spark removes them in the background
+    while shuffle_files(spark) - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffle_files(spark) - before
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
+
+
 def test_benchmark_passages(spark, docs, rows):
     items = [(1, rows[20][1]), (2, "W5 w6"), (3, None), (4, ""), (5, rows[30][1][:90]), (1, "w7, w8 w9")]
     found = find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
