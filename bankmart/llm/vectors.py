@@ -6,16 +6,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.llm.components import connected_components, local_components
 from bankmart.operators.spread import spread_join
-from bankmart.session import checkpoint_root
+from bankmart.session import checkpoint_root, lean_steps
 
 # Leading components compared before the first bound, and in each later step.
 STEP = 16
 
+# Tiles travel to their meetings in blocks of about so many bytes.
+BLOCK_BYTES = 32 * 1024 * 1024
+
 
 @dataclass
 class Space:
@@ -103,6 +106,7 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nda
     return left[going], right[going]
 
 
+@lean_steps
 def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 1024,
                  sample_rows: int = 20_000) -> DataFrame:
     """Links and components of vectors with a cosine of at least ``threshold``.
@@ -118,8 +122,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 10
 
     Equal vectors are compared once. The others are turned to the principal axes
     of a sample of up to about ``sample_rows`` and cut into tiles of neighbours;
-    the sample steers speed only. Tiles meet only if their boxes are near enough,
-    and each meeting reports a count and one link per vector, never its pairs.
+    the sample steers speed only. Tiles travel in blocks and meet only if their boxes are
+    near enough; each meeting reports a count and one link per vector, never its pairs.
     """
     checkpoint_root(vectors.sparkSession)
     last = F.lit(2 ** 63 - 1)
@@ -175,22 +179,37 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 10
              .groupBy("leaf", "part")
              .applyInArrow(pack, "leaf int, part long, targets array<int>, nodes binary, copies binary, matrix binary")
              .checkpoint())
-    other = tiles.select(*[F.col(name).alias(f"{name}_b") for name in ("leaf", "part", "nodes", "copies", "matrix")])
-    meetings = (tiles.withColumn("target", F.explode("targets")).drop("targets")
-                .join(other, F.col("target") == F.col("leaf_b"))
-                .where((F.col("leaf") < F.col("leaf_b")) | (F.col("part") <= F.col("part_b")))
-                .select(((F.col("leaf") == F.col("leaf_b")) & (F.col("part") == F.col("part_b"))).alias("own"),
-                        "nodes", "copies", "matrix", "nodes_b", "copies_b", "matrix_b"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                part = {name: batch[name][i].as_buffer() for name in batch.schema.names[1:]}
-                nodes_a, nodes_b, copies, copies_b = (
-                    np.frombuffer(part[name], np.int64) for name in ("nodes", "nodes_b", "copies", "copies_b"))
-                a, b = (np.frombuffer(part[name]).reshape(-1, width) for name in ("matrix", "matrix_b"))
+    # Every task compares two blocks of neighbouring tiles. There are enough pairs of blocks for all cores.
+    tile_count = tiles.count()
+    blocks = max(math.ceil(tile_count / max(1, BLOCK_BYTES // (8 * width * tile_rows))),
+                 math.ceil(math.sqrt(4 * vectors.sparkSession.sparkContext.defaultParallelism)))
+    # One row per tile, without its vectors, so this window stays small.
+    placed = tiles.select(F.col("leaf").alias("at"), F.col("part").alias("nth"), "targets",
+                          F.ntile(blocks).over(Window.orderBy("leaf", "part")).alias("block")).checkpoint()
+    aims = placed.select("block", F.explode("targets").alias("target")).distinct()
+    homes = placed.select(F.col("at").alias("home"), F.col("block").alias("other")).distinct()
+    cells = (aims.join(homes, F.col("target") == F.col("home"))
+             .select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).distinct())
+    visits = cells.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("visited"))
+    meetings = (tiles.join(placed.select("at", "nth", "block"), (F.col("leaf") == F.col("at")) & (F.col("part") == F.col("nth")))
+                .join(visits, F.col("block") == F.col("visited"))
+                .select("low", "high", "block", "leaf", "part", "targets", "nodes", "copies", "matrix"))
+
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
+        """Links between the tiles of two blocks, or within one."""
+        low, high = (value.as_py() for value in key)
+        tiles = sorted(((block, leaf, part, set(targets), *map(np.frombuffer, (nodes, copies), (np.int64, np.int64)),
+                         np.frombuffer(matrix).reshape(-1, width))
+                        for block, leaf, part, targets, nodes, copies, matrix in zip(*(
+                            group[name].to_pylist() for name in
+                            ("block", "leaf", "part", "targets", "nodes", "copies", "matrix")))), key=lambda tile: tile[1:3])
+        found = [np.zeros((3, 0), np.int64)]
+        for i, (block, _, _, targets, nodes_a, copies, a) in enumerate(tiles):
+            for j, (block_b, leaf_b, _, _, nodes_b, copies_b, b) in enumerate(tiles[i:], i):
+                if {block, block_b} != {low, high} or leaf_b not in targets:
+                    continue
                 left, right = linked_pairs(a, b, threshold)
-                if batch["own"][i].as_py():          # a tile with itself: each pair once
+                if i == j:                           # a tile with itself: each pair once
                     left, right = left[left < right], right[left < right]
                 if not len(left):
                     continue
@@ -198,9 +217,10 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 10
                 links = np.zeros(len(nodes), np.int64)
                 np.add.at(links, np.searchsorted(nodes, nodes_a[left]), copies_b[right])
                 np.add.at(links, np.searchsorted(nodes, nodes_b[right]), copies[left])
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (nodes, roots, links))), ["u", "v", "links"])
+                found.append(np.stack([nodes, roots, links]))
+        return pa.table(dict(zip(("u", "v", "links"), np.concatenate(found, axis=1))))
 
-    found = meetings.mapInArrow(compare, "u long, v long, links long").checkpoint()
+    found = meetings.groupBy("low", "high").applyInArrow(compare, "u long, v long, links long").checkpoint()
     links = found.groupBy("u").agg(F.sum("links").alias("links"))
     components = connected_components(found).withColumnRenamed("node", "member")
     grouped = (distinct.select("h1", "h2", "id", "copies", "node")

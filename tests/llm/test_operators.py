@@ -135,7 +135,7 @@ def shuffle_files(spark):
     return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
 
 
-@pytest.mark.parametrize("operator", ["similar"])
+@pytest.mark.parametrize("operator", ["similar", "vectors"])
 def test_stored_steps_leave_no_shuffle_files(spark, docs, operator):
     before, setting = shuffle_files(spark), spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
     if operator == "similar":
@@ -149,6 +149,19 @@ def test_stored_steps_leave_no_shuffle_files(spark, docs, operator):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
 
 
+def test_vectors_travel_in_blocks(spark, monkeypatch):
+    """Many small tiles: links are the same whether few or many tiles make a block."""
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(40, 4)).repeat(10, axis=0) + rng.normal(scale=0.2, size=(400, 4))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    want = ((units @ units.T >= 0.9).sum(axis=1) - 1).tolist()
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(points)], "vec_id long, embedding array<double>")
+    for size in (1, 2 ** 25):
+        monkeypatch.setattr("bankmart.llm.vectors.BLOCK_BYTES", size)
+        found = by_id(link_vectors(vectors, tile_rows=16), "n_links")
+        assert [found[i][0] for i in range(400)] == want
+
+
 def test_benchmark_passages(spark, docs, rows):
     items = [(1, rows[20][1]), (2, "W5 w6"), (3, None), (4, ""), (5, rows[30][1][:90]), (1, "w7, w8 w9")]
     found = find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
