@@ -15,8 +15,9 @@ def lookup(facts: DataFrame, side: DataFrame, key: str, columns, default: str =
     drops fact rows. A fact whose key finds no row (a NULL key finds none)
     gets ``default`` in every looked-up column; a matched NULL value stays
     NULL, because the miss is detected with a match marker, not coalesce.
-    Spark chooses broadcast or sort-merge from the side's measured size, and can
-    split keys that carry a large share of the facts (see ``spread_join``).
+    Facts stream past a hash table of the side, so a task never sorts them and its memory
+    depends on the side alone, even where one key carries a large share of the
+    facts. Spark can split such keys (see ``spread_join``).
     """
     side_key = side_key or key
     marker = "_lookup_hit"
@@ -25,7 +26,7 @@ def lookup(facts: DataFrame, side: DataFrame, key: str, columns, default: str =
         F.lit(True).alias(marker),
         *[F.col(c).alias(f"_lookup_{c}") for c in columns],
     )
-    joined = spread_join(facts, prefixed, key, "_lookup_key", "left")
+    joined = spread_join(facts, prefixed.hint("shuffle_hash"), key, "_lookup_key", "left")
     kept = [facts[c] for c in facts.columns if c not in columns]
     added = [
         F.when(F.col(marker), F.col(f"_lookup_{c}")).otherwise(F.lit(default)).alias(c)

@@ -74,6 +74,14 @@ def test_hot_keys_are_split_and_rows_match(spark, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("query", [jobs.fact_transactions])
+def test_busy_accounts_are_not_sorted(spark, folder, query):
+    """A task that sorts the rows of a busy account needs memory for all of them."""
+    with settings(spark, SKEWED):
+        plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_plain_join(spark, how):
     large = spark.createDataFrame([(k, i) for i, k in enumerate(["k1"] * 20 + [None] * 5 + ["k2", "k3"])], "key string, n int")
