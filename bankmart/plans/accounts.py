@@ -76,9 +76,10 @@ def dormant_account_activity(fact: DataFrame, accounts: DataFrame,
 
 def account_owner_mismatch(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transaction rows (failed included) booked to a customer other than the account's owner."""
+    # Transactions stream past a hash table of the owners, so no task sorts those of a busy account.
     owners = current_accounts(accounts).select(
         F.col("account_id").alias("_owner_account"),
-        F.col("customer_id").alias("owner_customer_id"))
+        F.col("customer_id").alias("owner_customer_id")).hint("shuffle_hash")
     return (spread_join(transactions, owners, "account_id", "_owner_account", "inner")
             .filter(F.col("customer_id").isNotNull()
                     & F.col("owner_customer_id").isNotNull()

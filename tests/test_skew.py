@@ -74,7 +74,7 @@ def test_hot_keys_are_split_and_rows_match(spark, folder):
     assert got == want
 
 
-@pytest.mark.parametrize("query", [jobs.fact_transactions])
+@pytest.mark.parametrize("query", [jobs.fact_transactions, jobs.account_owner_mismatch])
 def test_busy_accounts_are_not_sorted(spark, folder, query):
     """A task that sorts the rows of a busy account needs memory for all of them."""
     with settings(spark, SKEWED):
