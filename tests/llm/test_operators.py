@@ -162,6 +162,14 @@ def test_vectors_travel_in_blocks(spark, monkeypatch):
         assert [found[i][0] for i in range(400)] == want
 
 
+def test_benchmark_passages_are_looked_for_once(spark, docs):
+    """Filtering on what was found must not run the search again in a second Python worker."""
+    items = spark.createDataFrame([(1, "w1 w2 w3")], "item_id long, text string")
+    found = find_benchmark_passages(docs, items).where("n_hit <= n_words / 2").select("doc_id", "clean_text")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_benchmark_passages(spark, docs, rows):
     items = [(1, rows[20][1]), (2, "W5 w6"), (3, None), (4, ""), (5, rows[30][1][:90]), (1, "w7, w8 w9")]
     found = find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
