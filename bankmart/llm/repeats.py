@@ -24,11 +24,13 @@ _NONE = np.uint64(2 ** 64 - 1)
 # Windows that a task compares among themselves before it sends the rest on.
 BATCH_WINDOWS = 2_000_000
 
-# A run of windows, in few bytes, as most of the shuffle consists of them. ``filed`` holds 32 bits of the key
-# above the first word's position, ``text`` the mark of the text above the number of windows. Keys only
-# bring windows together, which are then compared by their whole hashes.
-_ROWS = "filed long, doc long, text long, checks binary"
-_LOW, _HIGH = 2 ** 32 - 1, -2 ** 32
+# A run of windows, in few bytes, as most of the shuffle consists of them. ``filed`` holds the first word's
+# position above 32 bits of the key. ``run`` is made of 4-byte numbers: the mark of the text, then the hash of each
+# window in two of them, or only the number of windows if they are settled. Keys only bring windows
+# together, which are then compared by their whole hashes. Spark stores the bytes of ``run`` right behind
+# ``doc``, so what repeats from row to row (size, document and mark) stands together and compresses well.
+_ROWS = "filed long, run binary, doc long"
+_LOW = 2 ** 32 - 1
 
 
 def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -107,15 +109,28 @@ def _held_before(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _table(key, doc, place, count, checks=None) -> pa.RecordBatch:
     """Rows to send on; ``checks`` holds each window's hash, or None for settled windows."""
-    if checks is None:
-        blobs = pa.nulls(len(key), pa.binary())
-    else:
-        offsets = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * np.int32(8)
-        blobs = pa.Array.from_buffers(pa.binary(), len(key), [
-            None, pa.py_buffer(offsets), pa.py_buffer(checks)])
+    sizes = np.full(len(key), 2) if checks is None else 1 + 2 * count
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    numbers = np.empty(offsets[-1], np.uint32)
+    first = np.zeros(len(numbers), bool)
+    first[offsets[:-1]] = True
+    numbers[first] = place >> 32
+    numbers[~first] = count if checks is None else checks.view(np.uint32)
+    runs = pa.Array.from_buffers(pa.binary(), len(key), [
+        None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(numbers)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64) & _HIGH | place & _LOW), pa.array(doc), pa.array(place & _HIGH | count), blobs],
-        ["filed", "doc", "text", "checks"])
+        [pa.array(place << 32 | key.view(np.int64) & _LOW), runs, pa.array(doc)], ["filed", "run", "doc"])
+
+
+def _unpacked_runs(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All numbers in ``runs``, and for each row where its own start, how many windows it has and if they are settled."""
+    runs = runs.cast(pa.binary())
+    _, offsets, data = runs.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[runs.offset:runs.offset + len(runs) + 1] // 4
+    numbers = np.frombuffer(data, np.uint32, offsets[-1])
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    settled = lengths == 2
+    return numbers, starts, np.where(settled, numbers[starts + 1], lengths // 2).astype(np.int32), settled
 
 
 def _file_windows(size: int):
@@ -158,9 +173,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        filed, doc, text = (batch[name].to_numpy() for name in ("filed", "doc", "text"))
-        key, place, count = filed >> 32, text & _HIGH | filed & _LOW, (text & _LOW).astype(np.int32)
-        settled = batch["checks"].is_null().to_numpy(zero_copy_only=False)
+        filed, doc = batch["filed"].to_numpy(), batch["doc"].to_numpy()
+        numbers, first, count, settled = _unpacked_runs(batch["run"])
+        key, place = filed & _LOW, numbers[first].astype(np.int64) << 32 | filed >> 32
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc[settled]), pa.array(place[settled]), pa.array(count[settled])], ["doc", "place", "count"])
         shared = np.zeros(len(key), bool)
@@ -168,10 +183,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared[:-1] |= shared[1:]
         shared |= (key == key[-1]) | (key == (key[0] if last_key is None else last_key))
         at = np.flatnonzero(shared & ~settled)
-        checks = batch["checks"].take(pa.array(at))
-        window = np.frombuffer(b"".join(checks.to_pylist()), np.uint64)
         row = np.repeat(at, count[at])
         step = np.arange(len(row)) - np.repeat(np.cumsum(count[at]) - count[at], count[at])
+        low = first[row] + 1 + 2 * step
+        window = numbers[low + 1].astype(np.uint64) << np.uint64(32) | numbers[low]
         docs = doc[row]
         before = _held_before(np.concatenate([known, window]), np.concatenate([known_docs, docs]))[len(known):]
         found, where = row[before], (place[row] + step)[before]
@@ -211,16 +226,17 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     @F.arrow_udf("struct<size: long, bytes: binary>")
     def pack(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("").cast(pa.binary())
+        dense = pa.Codec(codec, compression_level=9)
         return pa.StructArray.from_arrays(
             [pa.array([len(text.as_buffer()) for text in texts], pa.int64()),
-             pa.array([pa.compress(text.as_buffer(), codec, asbytes=True) for text in texts], pa.binary())], ["size", "bytes"])
+             pa.array([dense.compress(text.as_buffer(), asbytes=True) for text in texts], pa.binary())], ["size", "bytes"])
 
     # Texts travel compressed to the passages found in them.
     others = [name for name in docs.columns if name.lower() != "text"]
     rows = docs.select(document_key().alias("doc"), mark.alias("mark"), F.struct(*others).alias("row"), pack("text").alias("packed"))
     filed = (docs.select(document_key().alias("doc"), mark.alias("mark"), "text")
              .mapInArrow(_file_windows(size), _ROWS))
-    key = F.shiftright("filed", 32)
+    key = F.col("filed").bitwiseAND(_LOW)
     spans = (filed.repartition(key).sortWithinPartitions(key, "doc")
              .mapInArrow(_compare, "doc long, place long, count int")
              .select(F.col("doc").alias("span_doc"),

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bankmart.llm import jobs, similar
+from bankmart.llm import jobs, repeats, similar
 from bankmart.llm.benchmarks import find_benchmark_passages
 from bankmart.llm.chat import canonical_turns, format_chats, read_chat
 from bankmart.llm.language import fit_language_model, identify_language
@@ -64,6 +64,20 @@ def test_shared_lines(docs, rows):
     assert got == brute.shared_lines(rows)
 
 
+def test_runs_of_windows_are_short():
+    """A run takes 20 bytes and 8 for each window, and comes back whole from a slice of a batch."""
+    key, doc, place = np.array([5, 6, 7], np.uint64), np.array([1, 2, 2]), np.array([9, 8, 7]) << 32 | 3
+    count, checks = np.array([2, 1, 3]), np.arange(6, dtype=np.uint64) + np.uint64(2 ** 40)
+    rows = repeats._table(key, doc, place, count, checks)
+    assert rows.schema.names == ["filed", "run", "doc"]
+    assert sum(16 + len(run) for run in rows["run"].to_pylist()) == 3 * 20 + 6 * 8
+    numbers, first, windows, settled = repeats._unpacked_runs(rows["run"].slice(1))
+    assert numbers[first].tolist() == [8, 7] and windows.tolist() == [1, 3] and not settled.any()
+    assert numbers[first[1] + 1:].view(np.uint64).tolist() == checks[3:].tolist()
+    *_, windows, settled = repeats._unpacked_runs(repeats._table(key, doc, place, count)["run"])
+    assert windows.tolist() == [2, 1, 3] and settled.all()
+
+
 def test_repeated_passages(docs, rows):
     got = by_id(remove_repeats(docs).withColumn("sha", F.sha2("text", 256)), "n_words", "n_removed", "sha")
     assert got == brute.repeated_passages(rows)
