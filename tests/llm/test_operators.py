@@ -20,6 +20,7 @@ from bankmart.llm.repeats import remove_repeats
 from bankmart.llm.similar import link_similar
 from bankmart.llm.vectors import link_vectors
 from bankmart.llm.words import hashed_words, window_hashes
+from bankmart.session import checkpoint_root
 from tests.llm import brute
 
 DOC = "doc_id long, text string"
@@ -354,3 +355,27 @@ def test_jobs_read_a_folder(spark, sf0001):
     total = jobs.read_table(spark, sf0001, "documents").count()
     for job in (jobs.shared_lines, jobs.document_quality, jobs.source_mix, jobs.benchmark_leaks):
         assert job(spark, sf0001).count() == total
+
+
+def test_whole_sets_are_made_only_for_documents_that_may_be_near(spark):
+    random = np.random.default_rng(1)
+    one, other, third = (np.sort(random.integers(0, 2 ** 64, 400, np.uint64)) for _ in range(3))
+    held = {1: one, 2: one, 3: other, 4: third}
+    checkpoint_root(spark)
+    sketches = spark.createDataFrame([(doc, bytearray(similar.sketch(values).tobytes())) for doc, values in held.items()], "doc long, value binary")
+    asked = []
+
+    def sets_of(needed):
+        asked.extend(row.doc for row in needed.collect())
+        return spark.createDataFrame([(doc, bytearray(similar._packed(held[doc]))) for doc in asked], "doc long, value binary")
+
+    pairs = spark.createDataFrame([(2, 1, 0.25), (4, 3, 0.25)], "a long, b long, limit double")
+    assert [tuple(row) for row in similar._compared(pairs, sets_of, sketches, 75).collect()] == [(2, 1, 0.0, True)]
+    assert sorted(asked) == [1, 2]
+
+
+def test_rare_signatures_come_first_in_each_text():
+    names = np.array([5, 3, 9, 1, 7, 2, 8], np.uint64)
+    frequent = similar.Members(np.array([1, 3, 2 ** 63], np.uint64)).find(names)
+    assert frequent.tolist() == [False, True, False, True, False, False, False]
+    assert similar._rare_first(names, frequent, np.array([0, 4, 4, 7])).tolist() == [5, 9, 1, 3, 2, 7, 8]
