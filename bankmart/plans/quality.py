@@ -32,13 +32,19 @@ def duplicate_transaction_ids(transactions: DataFrame) -> DataFrame:
     """Ids on more than one raw row: copies, distinct versions and date span.
 
     ``versions`` counts distinct rows over all eight columns (NULL equal to
-    NULL): 1 means pure re-delivery, more means the id was reused.
+    NULL): 1 means pure re-delivery, more means the id was reused. Equal rows are
+    counted first, so an id on very many rows is split. Only the id, the date and 128 bits
+    of a SHA-256 digest of the other columns are shuffled.
     """
-    row = F.struct(*RAW_COLUMNS["bank_transactions"])
+    others = [F.coalesce(F.concat(F.length(c), F.lit(":"), F.col(c)), F.lit("-"))
+              for c in RAW_COLUMNS["bank_transactions"] if c not in ("transaction_id", "date")]
+    digest = F.substring(F.unhex(F.sha2(F.concat(*others), 256)), 1, 16)
     date = parse_date(F.col("date"), "bank_transactions.date")
-    return (transactions.groupBy("transaction_id")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct(row).alias("versions"),
+    rows = (transactions.select("transaction_id", "date", digest.alias("others"))
+            .groupBy("transaction_id", "date", "others").agg(F.count(F.lit(1)).alias("rows")))
+    return (rows.groupBy("transaction_id")
+            .agg(F.sum("rows").alias("copies"),
+                 F.count(F.lit(1)).alias("versions"),
                  F.min(date).alias("first_date"),
                  F.max(date).alias("last_date"))
             .filter(F.col("copies") > 1))

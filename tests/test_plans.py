@@ -7,6 +7,8 @@ import io
 import pytest
 
 from bankmart import jobs
+from bankmart.plans.quality import duplicate_transaction_ids
+from bankmart.schemas import RAW_COLUMNS
 
 # Jobs that write tables or read a CSV folder instead of returning a lazy query.
 WRITERS = {"star_schema_full_refresh", "star_csv_export", "kpi_report_suite", "ingest_csv_table",
@@ -72,3 +74,21 @@ def test_only_sums_reach_the_lookups(spark, sf0001):
     lines = plan.splitlines()
     join = next(i for i, line in enumerate(lines) if "Join LeftOuter" in line)
     assert any("Aggregate [customer_id" in line for line in lines[join:])
+
+
+def test_duplicate_ids_group_digests_instead_of_whole_rows(spark, sf0001):
+    plan = jobs.duplicate_transaction_ids(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    inner = [line for line in plan.splitlines() if "Aggregate [" in line][-1]
+    assert "others#" in inner and "amount#" not in inner
+
+
+def test_duplicate_ids_tell_nulls_and_shifted_values_apart(spark):
+    """Rows made up for the test: each id's two rows differ only in where a value stands or is missing."""
+    names = RAW_COLUMNS["bank_transactions"]
+    whole = dict(zip(names, ["t1"] * len(names)), date="2022-01-03")
+    rows = [whole, whole]
+    for number, (left, right) in enumerate([(("ab", "c"), ("a", "bc")), ((None, "a"), ("a", None)), ((None, "-"), ("", "-"))]):
+        rows += [dict(whole, transaction_id=f"x{number}", account_id=a, customer_id=c) for a, c in (left, right)]
+    table = spark.createDataFrame([tuple(row[name] for name in names) for row in rows], ", ".join(f"{name} string" for name in names))
+    found = {row.transaction_id: (row.copies, row.versions) for row in duplicate_transaction_ids(table).collect()}
+    assert found == {"t1": (2, 1), "x0": (2, 2), "x1": (2, 2), "x2": (2, 2)}
