@@ -27,12 +27,14 @@ def highest_before(df: DataFrame, value: str, file: str, row: str, name: str, bl
     """Add the highest ``value`` among all rows stored before each row, however far back; NULL for the first.
 
     ``file`` and ``row`` give the stored order. The table is cut into blocks of rows. The highest value of
-    each block is carried forward over the blocks, one row each, and the rest is found inside the block.
+    each block is carried forward over the blocks, one row each, and the rest is found inside the block. Rows
+    are sorted under their block's number, so the sort need not hold the long name of a file in every row.
     """
     df = df.withColumn("_block", F.floor(F.col(row) / block_rows))
-    earlier = Window.orderBy(file, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = Window.orderBy(file, "_block")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     carried = (df.groupBy(file, "_block").agg(F.max(value).alias("_top"))
-               .select(file, "_block", F.max("_top").over(earlier).alias("_carried")))
-    inside = Window.partitionBy(file, "_block").orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
-    return (df.join(carried, [file, "_block"])
-            .withColumn(name, F.greatest("_carried", F.max(value).over(inside))).drop("_block", "_carried"))
+               .select(file, "_block", F.row_number().over(blocks).alias("_number"), F.max("_top").over(earlier).alias("_carried")))
+    inside = Window.partitionBy("_number").orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
+    return (df.join(F.broadcast(carried), [file, "_block"])
+            .withColumn(name, F.greatest("_carried", F.max(value).over(inside))).drop("_block", "_number", "_carried"))

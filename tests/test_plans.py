@@ -92,3 +92,11 @@ def test_duplicate_ids_tell_nulls_and_shifted_values_apart(spark):
     table = spark.createDataFrame([tuple(row[name] for name in names) for row in rows], ", ".join(f"{name} string" for name in names))
     found = {row.transaction_id: (row.copies, row.versions) for row in duplicate_transaction_ids(table).collect()}
     assert found == {"t1": (2, 1), "x0": (2, 2), "x1": (2, 2), "x2": (2, 2)}
+
+
+def test_late_rows_are_sorted_without_their_file_name(spark, sf0001):
+    plan = jobs.late_delivery_report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    inside = next(i for i, line in enumerate(lines) if "Window [max(date" in line)
+    kept = next(line for line in lines[inside + 1:] if "Project [" in line)
+    assert "_number" in lines[inside] and "file#" not in kept
