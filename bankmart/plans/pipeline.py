@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from bankmart.constants import FAILED_STATUS
 from bankmart.plans import reports, star
 from bankmart.schemas import RAW_TABLES, STAR_SCHEMAS, STAR_TABLES
+from bankmart.session import settings
 from bankmart.sources.csv import read_csv_table, write_csv_table
 from bankmart.sources.raw import RawTables, raw_columns
 
 AUDIT_TABLE = "_refresh_audit"
 AUDIT_SCHEMA = "stage string, table_name string, row_count bigint"
 
+# Facts of one busy account are split over tasks beyond this size; Spark's own limit is four times as high.
+SPLIT_CONF = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m"}
+
 REPORTS = (
     "revenue_vs_target", "revenue_by_product_channel", "segment_analysis",
     "regional_performance", "channel_mix", "top_customers", "mom_growth",
@@ -69,8 +73,10 @@ def star_schema_full_refresh(spark: SparkSession, raw: RawTables, out_folder: st
     spark.createDataFrame([], AUDIT_SCHEMA).write.mode("overwrite").parquet(audit_path)
 
     tables = build_star(raw)
-    for name in ("dim_customer", "dim_account", "dim_date", "fact_transactions"):
-        tables[name].write.mode("overwrite").parquet(os.path.join(out_folder, name))
+    # A limit that the session sets itself stays.
+    with settings(spark, {key: value for key, value in SPLIT_CONF.items() if spark.conf.get(key, None) is None}):
+        for name in ("dim_customer", "dim_account", "dim_date", "fact_transactions"):
+            tables[name].write.mode("overwrite").parquet(os.path.join(out_folder, name))
     written_fact = spark.read.schema(STAR_SCHEMAS["fact_transactions"]) \
         .parquet(os.path.join(out_folder, "fact_transactions"))
     star.fact_monthly_kpis(written_fact).write.mode("overwrite") \

@@ -11,6 +11,7 @@ import pytest
 
 from bankmart import jobs
 from bankmart.operators import spread_join
+from bankmart.plans import pipeline
 from tests.fixtures import write_delivery
 
 CUSTOMERS = [(f"c{i}", f"n{i}", "Retail", "30", "North", "n1", "2020-01-01") for i in range(40)]
@@ -88,3 +89,20 @@ def test_spread_join_equals_plain_join(spark, how):
     small = spark.createDataFrame([("k1", 1), ("k2", 2), (None, 3)], "skey string, v int")
     want = large.join(small, large["key"] == small["skey"], how)
     assert sorted(map(str, spread_join(large, small, "key", "skey", how).collect())) == sorted(map(str, want.collect()))
+
+
+@pytest.mark.parametrize("own, used", [(None, "64m"), ("1k", "1k")])
+def test_refresh_splits_busy_accounts_early_unless_the_session_sets_a_limit(spark, folder, tmp_path, monkeypatch, own, used):
+    key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    seen, build = [], pipeline.build_star
+
+    class Noted(dict):
+        def __getitem__(self, name):
+            seen.append(spark.conf.get(key))
+            return super().__getitem__(name)
+
+    monkeypatch.setattr(pipeline, "build_star", lambda raw: Noted(build(raw)))
+    with settings(spark, {key: own} if own else {}):
+        jobs.star_schema_full_refresh(spark, folder, str(tmp_path / "star"))
+        assert spark.conf.get(key, None) == own
+    assert seen == [used] * 4
