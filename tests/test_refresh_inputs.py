@@ -8,7 +8,7 @@ from bankmart import jobs
 from bankmart.plans.pipeline import read_star
 from bankmart.plans.quarantine import quarantined
 from bankmart.schemas import RAW_COLUMNS, RAW_TABLES
-from bankmart.sources import load_raw, write_csv_table
+from bankmart.sources import load_raw, read_csv_table, write_csv_table
 from tests.fixtures import ACCOUNTS, CUSTOMERS, TRANSACTIONS, write_delivery
 
 
@@ -59,3 +59,13 @@ def test_quarantine_names_bad_columns_and_the_rest_is_loaded(spark, tmp_path):
     assert bad == {"c2": ["age", "join_date"], "c7": ["age"], "a5": ["balance"], "t8": ["date", "amount"], "t9": ["date"]}
     facts = {r.transaction_id: r.segment for r in read_star(spark, out)["fact_transactions"].collect()}
     assert facts["t2"] == "Premium" and "t8" not in facts
+
+
+def test_a_gzipped_csv_delivery_is_read_like_a_plain_one(spark, tmp_path):
+    # A made-up name with everything that CSV must quote.
+    names = [("c1", 'Ann "A", Ltd.\nsecond line', " Retail ", "25", "North", "n1", "2023-01-02"), *CUSTOMERS[1:]]
+    table = load_raw(spark, write_delivery(spark, str(tmp_path / "raw"), {"customers": names})).customers
+    folder, columns = str(tmp_path / "csv"), RAW_COLUMNS["customers"]
+    write_csv_table(table, folder, list(reversed(columns)), compression="gzip")
+    assert any(name.endswith(".csv.gz") for name in os.listdir(folder))
+    assert rows(read_csv_table(spark, folder, columns).select(*columns)) == rows(table)
