@@ -87,6 +87,25 @@ def test_daily_rollup_merge_equals_rebuild(spark, edge, tmp_path):
     assert sorted(tuple(r) for r in rollup.table().collect()) == want
 
 
+def test_a_merge_reads_the_stored_customers_once(spark, tmp_path, monkeypatch):
+    """Customers without id, repeated ones and late records count as in a rebuild. Rows are made up."""
+    rows = [("t1", "2024-01-05", "a1", "c1", "Fee", "1.00", "ATM", "Completed"),
+            ("t2", "2024-01-06", "a1", None, "Fee", "2.00", "ATM", "Completed"),
+            ("t3", "2024-02-01", "a1", "c2", "Deposit", "4.00", "ATM", None),
+            ("t4", "2024-01-07", "a2", "c1", "Fee", "8.00", "ATM", "Completed"),
+            ("t4", "2024-01-07", "a2", "c3", "Fee", "8.00", "ATM", "Completed"),
+            ("t5", "2024-01-08", None, None, "Fee", "16.00", "ATM", "Completed")]
+    folder = write_delivery(spark, str(tmp_path / "raw"), {"bank_transactions": rows})
+    rollup, read = incremental.monthly_kpis_rollup(spark, str(tmp_path / "monthly")), []
+    monkeypatch.setattr(rollup, "_read", lambda name, *args, real=rollup._read: read.append(name) or real(name, *args))
+    first, second = split(ordered(spark, folder, "bank_transactions"), 3)
+    for number, batch in enumerate((first, second, second.limit(0))):
+        incremental.merge_monthly_kpis(rollup, star.fact_core(batch), number)
+        assert read.count("members") <= number
+    want = [tuple(r) for r in jobs.fact_monthly_kpis(spark, folder).collect()]
+    assert [tuple(r) for r in incremental.read_monthly_kpis(rollup).collect()] == want
+
+
 def test_quality_counter_counts_duplicates_across_batches(spark, edge, tmp_path):
     raw = ordered(spark, edge, "bank_transactions")
     accounts = load_raw(spark, edge).accounts
