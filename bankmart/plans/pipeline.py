@@ -58,6 +58,13 @@ def _count_rows(spark: SparkSession, stage: str, counts) -> DataFrame:
     return reduce(DataFrame.unionAll, parts)
 
 
+def _count_by_date(transactions: DataFrame, failed_status: str) -> DataFrame:
+    """Transactions and failed ones among them per booking date as delivered: a few rows for each day."""
+    return transactions.groupBy("date").agg(
+        F.count(F.lit(1)).alias("extracted"),
+        F.count_if(F.col("status").eqNullSafe(failed_status)).alias("skipped"))
+
+
 def star_schema_full_refresh(spark: SparkSession, raw: RawTables, out_folder: str,
                              failed_status: str = FAILED_STATUS) -> DataFrame:
     """Rebuild and write the five star tables in ``out_folder``; return the row-count audit.
@@ -72,29 +79,33 @@ def star_schema_full_refresh(spark: SparkSession, raw: RawTables, out_folder: st
     audit_path = os.path.join(out_folder, AUDIT_TABLE)
     spark.createDataFrame([], AUDIT_SCHEMA).write.mode("overwrite").parquet(audit_path)
 
-    tables = build_star(raw)
-    # A limit that the session sets itself stays.
-    with settings(spark, {key: value for key, value in SPLIT_CONF.items() if spark.conf.get(key, None) is None}):
-        for name in ("dim_customer", "dim_account", "dim_date", "fact_transactions"):
-            tables[name].write.mode("overwrite").parquet(os.path.join(out_folder, name))
-    written_fact = spark.read.schema(STAR_SCHEMAS["fact_transactions"]) \
-        .parquet(os.path.join(out_folder, "fact_transactions"))
-    star.fact_monthly_kpis(written_fact).write.mode("overwrite") \
-        .parquet(os.path.join(out_folder, "fact_monthly_kpis"))
-
-    written = read_star(spark, out_folder)
-    # One pass over the transactions gives both their extract and skipped counts.
-    transactions = raw.bank_transactions.agg(
-        F.count(F.lit(1)).alias("extracted"),
-        F.count_if(F.col("status").eqNullSafe(failed_status)).alias("skipped"),
-    ).selectExpr("stack(2, 'extract', 'bank_transactions', extracted, "
-                 "'skipped', 'bank_transactions', skipped) as (stage, table_name, row_count)")
-    others = [name for name in RAW_TABLES if name != "bank_transactions"]
-    extract = _count_rows(spark, "extract",
-                          [(name, raw_columns(raw.table(name), name)) for name in others])
-    load = _count_rows(spark, "load", [(name, written[name]) for name in STAR_TABLES])
-    audit = extract.unionAll(transactions).unionAll(load)
-    audit.write.mode("overwrite").parquet(audit_path)
+    # One pass over the transactions gives the date dimension and their extract and skipped counts.
+    by_date = _count_by_date(raw.bank_transactions, failed_status).persist()
+    try:
+        tables = build_star(raw)
+        tables["dim_date"] = star.dim_date(by_date)
+        # A limit that the session sets itself stays.
+        with settings(spark, {key: value for key, value in SPLIT_CONF.items() if spark.conf.get(key, None) is None}):
+            for name in ("dim_customer", "dim_account", "dim_date", "fact_transactions"):
+                tables[name].write.mode("overwrite").parquet(os.path.join(out_folder, name))
+        written_fact = spark.read.schema(STAR_SCHEMAS["fact_transactions"]) \
+            .parquet(os.path.join(out_folder, "fact_transactions"))
+        star.fact_monthly_kpis(written_fact).write.mode("overwrite") \
+            .parquet(os.path.join(out_folder, "fact_monthly_kpis"))
+
+        written = read_star(spark, out_folder)
+        transactions = by_date.agg(
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("extracted", "skipped")]
+        ).selectExpr("stack(2, 'extract', 'bank_transactions', extracted, "
+                     "'skipped', 'bank_transactions', skipped) as (stage, table_name, row_count)")
+        others = [name for name in RAW_TABLES if name != "bank_transactions"]
+        extract = _count_rows(spark, "extract",
+                              [(name, raw_columns(raw.table(name), name)) for name in others])
+        load = _count_rows(spark, "load", [(name, written[name]) for name in STAR_TABLES])
+        audit = extract.unionAll(transactions).unionAll(load)
+        audit.write.mode("overwrite").parquet(audit_path)
+    finally:
+        by_date.unpersist()
     return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path)
 
 

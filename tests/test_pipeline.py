@@ -6,9 +6,11 @@ import os
 import pytest
 
 from bankmart import jobs
+from bankmart.plans.pipeline import star_schema_full_refresh
 from bankmart.schemas import RAW_COLUMNS
-from bankmart.sources import read_csv_table, write_csv_table
-from tests.fixtures import TABLES, write_delivery
+from bankmart.sources import load_raw, read_csv_table, write_csv_table
+from bankmart.sources.raw import RawTables
+from tests.fixtures import TABLES, schema, write_delivery
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,27 @@ def test_full_refresh_audit_and_rerun(spark, edge, tmp_path):
                   spark.read.parquet(os.path.join(out, "fact_transactions")).collect()) == fact
 
 
+def test_full_refresh_reads_the_transactions_twice(spark, edge, tmp_path):
+    """Once for the dates and counts, once for the fact."""
+    raw, read = load_raw(spark, edge), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    transactions = spark.createDataFrame(raw.bank_transactions.rdd.map(counted), schema("bank_transactions"))
+    tables = RawTables(lambda name: transactions if name == "bank_transactions" else raw.table(name))
+    audit = {tuple(r) for r in star_schema_full_refresh(spark, tables, str(tmp_path / "star")).collect()}
+    assert {("extract", "bank_transactions", 8), ("skipped", "bank_transactions", 1), ("load", "dim_date", 6)} <= audit
+    assert read.value == 2 * len(TABLES["bank_transactions"])
+
+
+def test_full_refresh_without_transactions(spark, tmp_path):
+    folder = write_delivery(spark, str(tmp_path / "raw"), {"bank_transactions": []})
+    audit = {tuple(r)[:2]: r.row_count for r in jobs.star_schema_full_refresh(spark, folder, str(tmp_path / "star")).collect()}
+    assert audit["extract", "bank_transactions"] == audit["skipped", "bank_transactions"] == audit["load", "dim_date"] == 0
+
+
 def test_failed_refresh_is_not_reported_done(spark, tmp_path):
     bad = TABLES["bank_transactions"] + [
         ("t9", "2022-02-03", "a1", "c1", "Fee", "N/A", "ATM", "Completed")]
