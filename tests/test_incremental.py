@@ -121,6 +121,26 @@ def test_quality_counter_counts_duplicates_across_batches(spark, edge, tmp_path)
     assert os.path.isdir(str(tmp_path / "quality" / "ids"))
 
 
+def test_quality_counter_writes_ids_once(spark, tmp_path):
+    """Rows without ids and repeated ids count as in the report, without a copy of the ids. Rows are made up."""
+    rows = [("t1", "2024-01-05", "a1", "c1", "Fee", "-1.00", "ATM", "Completed"),
+            (None, "2024-01-06", "a1", None, "Fee", "2.00", "ATM", "Completed"),
+            ("t1", "2024-01-05", "a1", "c1", "Fee", "-1.00", "ATM", "Completed"),
+            ("t1", "2024-01-07", None, "c1", "Fee", "4.00", "ATM", None),
+            ("t2", "2024-01-07", "a9", None, "Fee", "8.00", "ATM", "Completed"),
+            (None, "2024-01-08", "a2", "c2", "Fee", "16.00", "ATM", "Completed")]
+    folder = write_delivery(spark, str(tmp_path / "raw"), {"bank_transactions": rows})
+    counter = incremental.QualityCounter(spark, str(tmp_path / "quality"))
+    copies = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(copies))
+    batches = split(ordered(spark, folder, "bank_transactions"), 3)
+    for number in (0, 1, 0):
+        counter.merge(star.fact_core(batches[number]), load_raw(spark, folder).accounts, number)
+    assert set(os.listdir(copies)) == before
+    want = [tuple(r) for r in jobs.data_quality_report(spark, folder).collect()]
+    assert [tuple(r) for r in counter.report().collect()] == want
+
+
 def test_quality_counts_after_a_first_batch_without_kept_rows(spark, edge, tmp_path):
     raw = load_raw(spark, edge)
     fact = star.fact_core(raw.bank_transactions)
